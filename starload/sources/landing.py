@@ -75,14 +75,13 @@ def describe_paths(df: DataFrame, path_col: str = "path") -> DataFrame:
     )
 
 
-def list_raw_files(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
-    """Files of the landing area (of one day when given), without reading their content.
+def list_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """Files under a folder or glob, listed without reading their content.
 
-    Columns: location (full path), path (relative to the root, starting at
-    ``raw_data/``), modified_at, length, entity, snapshot_day, snapshot_time,
-    file_name. Only the day's folders are listed when ``day`` is given.
+    Columns: location (full path), path (relative, from ``raw_data/``),
+    modified_at, length, entity, snapshot_day, snapshot_time, file_name.
+    A pattern that matches nothing gives no rows.
     """
-    pattern = f"{root.rstrip('/')}/{RAW_FOLDER}/*/year={day.year:04d}/month={day.month:02d}/day={day.day:02d}" if day else f"{root.rstrip('/')}/{RAW_FOLDER}"
     schema = "location string, path string, modified_at timestamp, length bigint"
     try:
         found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(pattern)
@@ -99,6 +98,20 @@ def list_raw_files(spark: SparkSession, root: str, day: dt.date | None = None) -
     return describe_paths(files)
 
 
+def list_raw_files(spark: SparkSession, root: str, day: dt.date | None = None) -> DataFrame:
+    """Files of the landing area, or of one day's folders only when ``day`` is given."""
+    base = f"{root.rstrip('/')}/{RAW_FOLDER}"
+    if day is None:
+        return list_files(spark, base)
+    return list_files(spark, f"{base}/*/year={day.year:04d}/month={day.month:02d}/day={day.day:02d}")
+
+
+def day_scan(spark: SparkSession, root: str, day_text: str) -> DataFrame:
+    """Entry step of the daily load: the day argument turned into that day's files, per entity."""
+    day = parse_day(day_text)
+    return list_raw_files(spark, root, day).select("entity", "path")
+
+
 def latest_snapshot(files: DataFrame) -> DataFrame:
     """Keep, per entity and day, the files of the run with the greatest HHMMSS.
 
@@ -203,3 +216,57 @@ def typed_columns(records: DataFrame, schema: StructType, keep: list[str] | None
         for f in schema.fields
     ]
     return records.select(*keep, m.alias("__fields")).select(*keep, *cols)
+
+
+def run_folder(root: str, entity: str, run_at: dt.datetime) -> str:
+    """Folder of one extraction run: ``raw_data/<entity>/year=/month=/day=/run=HHMMSS`` (UTC)."""
+    utc = run_at.astimezone(dt.timezone.utc) if run_at.tzinfo else run_at
+    return f"{day_folder(root, entity, utc.date())}/run={utc:%H%M%S}"
+
+
+def write_snapshot(df: DataFrame, root: str, entity: str, run_at: dt.datetime, max_records: int = 2000) -> DataFrame:
+    """Land ``df`` as envelopes of at most ``max_records`` records in the run's folder.
+
+    Every envelope becomes its own file (one ``envelope=N`` folder each), an
+    empty table gives one ``{"data": []}`` file, and the run folder must not
+    exist yet, so earlier runs are never touched. Returns one row per written
+    file: entity, path (from ``raw_data/``) and records.
+    """
+    from starload.operators.envelopes import to_envelopes
+
+    spark = df.sparkSession
+    folder = run_folder(root, entity, run_at)
+    envelopes = to_envelopes(df, max_records)
+    if df.isEmpty():
+        envelopes = spark.createDataFrame([(0, 0, '{"data": []}')], "envelope long, records long, body string")
+    envelopes.select("envelope", "body").write.mode("errorifexists").partitionBy("envelope").text(folder)
+    files = list_files(spark, folder)
+    files = files.withColumn("envelope", F.regexp_extract("path", r"/envelope=([0-9]+)/", 1).cast("long"))
+    counts = envelopes.select("envelope", "records")
+    return files.join(counts, "envelope").select(F.lit(entity).alias("entity"), "path", F.col("records").cast("bigint"))
+
+
+def read_snapshot(
+    spark: SparkSession, root: str, entity: str, day: dt.date | str, schema: StructType | None = None
+) -> DataFrame:
+    """Read an entity's latest snapshot of a day into typed rows with normalised names.
+
+    Fails naming every chosen file that is not a valid envelope. Without a
+    schema, types are inferred from the records (an empty snapshot then
+    fails); with one, keys are matched after normalisation, extra keys drop,
+    and an empty snapshot yields an empty table of that schema.
+    """
+    day = day if isinstance(day, dt.date) else parse_day(day)
+    files = latest_snapshot(list_raw_files(spark, root, day).where(F.col("entity") == entity))
+    locations = [r["location"] for r in files.select("location").collect()]
+    if not locations:
+        raise SnapshotError(f"{entity}: no files for {day.isoformat()}")
+    bodies = read_bodies(spark, locations)
+    bad = bodies.select("location", envelope_problem(F.col("body")).alias("problem")).where(F.col("problem").isNotNull())
+    problems = bad.collect()
+    if problems:
+        raise SnapshotError(
+            f"{entity}: invalid files: " + "; ".join(f"{r['location']} ({r['problem']})" for r in problems)
+        )
+    schema = schema or infer_schema(spark, bodies)
+    return typed_columns(envelope_records(bodies), schema)
