@@ -37,7 +37,8 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) ->
     if target is None:
         return source
     src = align_to(source, target.schema)
-    kept = target.join(src.select(*keys).distinct(), keys, "left_anti")
+    # A join on column names puts the keys first; restore the target's order.
+    kept = target.join(src.select(*keys).distinct(), keys, "left_anti").select(*target.columns)
     return kept.unionByName(src)
 
 

@@ -214,3 +214,42 @@ def read_star(spark: SparkSession, table_root: str) -> dict[str, DataFrame]:
         if df is not None:
             out[t] = df
     return out
+
+
+def current_versions(spark: SparkSession, table_root: str) -> dict[str, int | None]:
+    from starload.sources.tables import current_version
+
+    return {t: current_version(spark, f"{table_root.rstrip('/')}/{t}") for t in STAR_TABLES}
+
+
+def changed_rows(a: DataFrame, b: DataFrame) -> int:
+    """Rows present in one table but not the other, compared on all columns (as multisets)."""
+    b = b.select(*a.columns)
+    return a.exceptAll(b).count() + b.exceptAll(a).count()
+
+
+def load_replay(spark: SparkSession, raw_root: str, table_root: str, day: str | dt.date) -> DataFrame:
+    """Load a day, load it again, and report per table the row counts and rows that changed."""
+    from starload.sources.tables import read_version
+
+    load_day(spark, raw_root, table_root, day)
+    first = current_versions(spark, table_root)
+    load_day(spark, raw_root, table_root, day)
+    second = current_versions(spark, table_root)
+    rows = []
+    for t in STAR_TABLES:
+        a = read_version(spark, f"{table_root}/{t}", first[t])
+        b = read_version(spark, f"{table_root}/{t}", second[t])
+        rows.append((t, a.count(), b.count(), changed_rows(a, b)))
+    return spark.createDataFrame(rows, "table_name string, rows_first bigint, rows_second bigint, changed_rows bigint")
+
+
+def same_tables(spark: SparkSession, root_a: str, root_b: str) -> DataFrame:
+    """Per star table: row count under ``root_a`` and whether it equals the table under ``root_b`` on all columns."""
+    rows = []
+    for t in STAR_TABLES:
+        a = read_table(spark, f"{root_a.rstrip('/')}/{t}")
+        b = read_table(spark, f"{root_b.rstrip('/')}/{t}")
+        same = a is not None and b is not None and changed_rows(a, b.select(*a.columns)) == 0
+        rows.append((t, a.count() if a is not None else 0, same))
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, same_as_clean boolean")

@@ -71,3 +71,10 @@ def write_table(df: DataFrame, path: str) -> int:
     version = (found[-1] + 1) if found else 1
     df.write.mode("errorifexists").parquet(_version_path(path, version))
     return version
+
+
+def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
+    """A specific committed version of the table (earlier versions stay readable)."""
+    if not fs.exists(spark, f"{_version_path(path, version)}/_SUCCESS"):
+        raise ValueError(f"{path}: version {version} is not committed")
+    return spark.read.parquet(_version_path(path, version))
