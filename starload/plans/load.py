@@ -34,12 +34,12 @@ from starload.session import checkpoint_root
 from starload.sources import fs
 from starload.sources.landing import (
     SnapshotError,
-    envelope_problem,
     infer_schema,
     latest_snapshot,
     list_raw_files,
     normalized_fields,
     parse_day,
+    parse_envelopes,
     read_bodies,
 )
 from starload.sources.operational import ENTITIES
@@ -95,16 +95,13 @@ def stage_snapshot(spark: SparkSession, chosen: DataFrame, work: str, entities=E
         if entity in missing:
             continue
         bodies = read_bodies(spark, by_entity[entity])
-        schema = entity_schema(spark, entity, bodies.where(envelope_problem(F.col("body")).isNull()))
-        # File-level columns are computed before the explode: expressions placed
-        # beside a generator are evaluated once per generated row.
-        doc = F.try_parse_json(F.col("body"))
-        checked = bodies.select(
-            "location",
-            envelope_problem(F.col("body")).alias("__problem"),
-            F.try_variant_get(doc, "$.data", "array<variant>").alias("__data"),
+        schema = entity_schema(spark, entity, bodies)
+        # Each body is parsed once; file-level columns are computed before the
+        # explode, since expressions beside a generator run once per generated row.
+        checked = parse_envelopes(bodies, keep=["location"])
+        recs = checked.select(
+            "location", F.col("problem").alias("__problem"), F.explode_outer("data").alias("record")
         )
-        recs = checked.select("location", "__problem", F.explode_outer("__data").alias("record"))
         typed = recs.select(
             "location",
             "__problem",

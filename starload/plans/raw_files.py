@@ -12,28 +12,28 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.json import envelope_problem, json_kind
+from starload.functions.json import json_kind
 from starload.operators.envelopes import from_envelopes, to_envelopes
 from starload.sources.landing import (
     describe_paths,
-    envelope_records,
     infer_schema,
     latest_snapshot,
+    parse_envelopes,
+    spread,
     typed_columns,
 )
 from starload.sources.operational import read_source_table
 
 
 def read_landed(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The catalogue of landed files (path, landed_at, body)."""
-    return read_source_table(spark, source_dir, "landing_files")
+    """The catalogue of landed files (path, landed_at, body), spread over the cores for parsing."""
+    return spread(read_source_table(spark, source_dir, "landing_files"))
 
 
 def raw_file_catalog_df(landed: DataFrame) -> DataFrame:
-    files = describe_paths(landed)
-    doc = F.try_parse_json(F.col("body"))
-    valid = envelope_problem(F.col("body")).isNull()
-    records = F.array_size(F.try_variant_get(doc, "$.data", "array<variant>"))
+    files = describe_paths(parse_envelopes(landed, keep=["path", "landed_at"]).select("path", "landed_at", "problem", "data"))
+    valid = F.col("problem").isNull()
+    records = F.array_size("data")
     return files.select(
         "path",
         "entity",
@@ -52,14 +52,20 @@ def raw_file_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def split_valid(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid files unchanged, quarantine list of path, entity, reason)."""
-    checked = landed.withColumn("__reason", envelope_problem(F.col("body")))
-    valid = checked.where(F.col("__reason").isNull()).drop("__reason")
-    bad = describe_paths(checked.where(F.col("__reason").isNotNull())).select(
-        "path", "entity", F.col("__reason").alias("reason")
+    checked = parse_envelopes(landed, keep=landed.columns)
+    valid = checked.where(F.col("problem").isNull()).select(*landed.columns)
+    bad = describe_paths(checked.where(F.col("problem").isNotNull()).select("path", "problem")).select(
+        "path", "entity", F.col("problem").alias("reason")
     )
     return valid, bad
 
 
+def valid_records(landed: DataFrame, keep: list[str]) -> DataFrame:
+    """Records (VARIANT ``record``) of the valid envelopes, with ``keep`` columns; each body parsed once."""
+    parsed = parse_envelopes(landed, keep=keep)
+    return parsed.where(F.col("problem").isNull()).select(*keep, F.explode("data").alias("record"))
+
+
 def raw_file_validation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Landed files that are not valid envelopes, with the reason (the quarantine list)."""
     return split_valid(read_landed(spark, source_dir))[1]
@@ -67,9 +73,8 @@ def raw_file_validation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def envelope_unwrap_df(spark: SparkSession, landed: DataFrame, entity: str) -> DataFrame:
     files = landed.where(F.regexp_extract("path", r"raw_data/([^/]+)/", 1) == entity)
-    valid, _ = split_valid(files)
-    schema = infer_schema(spark, valid)
-    return typed_columns(envelope_records(valid, keep=["path"]), schema, keep=["path"])
+    schema = infer_schema(spark, files)
+    return typed_columns(valid_records(files, ["path"]), schema, keep=["path"])
 
 
 def envelope_unwrap(spark: SparkSession, source_dir: str, entity: str = "order_details") -> DataFrame:
@@ -78,10 +83,9 @@ def envelope_unwrap(spark: SparkSession, source_dir: str, entity: str = "order_d
 
 
 def schema_drift_report_df(landed: DataFrame) -> DataFrame:
-    valid, _ = split_valid(landed)
-    files = describe_paths(valid)
+    files = describe_paths(landed.select("path", "body"))
     run = ["entity", "snapshot_day", "snapshot_time"]
-    recs = envelope_records(files, keep=run)
+    recs = valid_records(files.select(*run, "body"), run)
     run_records = recs.groupBy(*run).agg(F.count(F.lit(1)).alias("__run_records"))
     fields = recs.select(*run, F.explode(F.try_variant_get(F.col("record"), "$", "map<string,variant>")).alias("field", "value"))
     kinds = fields.groupBy(*run, "field", json_kind(F.col("value")).alias("kind")).agg(F.count(F.lit(1)).alias("records"))

@@ -17,8 +17,8 @@ from pyspark.sql.types import StructType
 from starload.functions.keys import surrogate_key
 from starload.operators.joins import null_safe_join
 from starload.plans import retail
-from starload.plans.raw_files import read_landed, split_valid
-from starload.sources.landing import describe_paths, envelope_records, latest_snapshot, typed_columns
+from starload.plans.raw_files import read_landed, valid_records
+from starload.sources.landing import describe_paths, latest_snapshot, typed_columns
 from starload.sources.operational import read_source_table
 
 LAST_DAY = dt.date(2026, 12, 29)
@@ -30,8 +30,8 @@ def landed_entity(
     """Records of an entity's valid landed files for one day: one run, or the latest when ``run`` is None."""
     files = describe_paths(landed).where((F.col("entity") == entity) & (F.col("snapshot_day") == F.lit(day)))
     files = files.where(F.col("snapshot_time") == run) if run else latest_snapshot(files)
-    valid, _ = split_valid(files.select("path", "landed_at", "body"))
-    return typed_columns(envelope_records(valid), schema or retail.ENTITY_SCHEMAS[entity])
+    recs = valid_records(files.select("path", "body"), ["path"])
+    return typed_columns(recs, schema or retail.ENTITY_SCHEMAS[entity])
 
 
 def dimension_changes_df(old: DataFrame, new: DataFrame, key: str, compared: list[str], name: str) -> DataFrame:

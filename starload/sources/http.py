@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
-from starload.functions.json import envelope_problem
-from starload.sources.landing import SnapshotError, envelope_records, infer_schema, typed_columns
+from starload.sources.landing import SnapshotError, infer_schema, parse_envelopes, typed_columns
 
 
 class UrlPartition(InputPartition):
@@ -82,8 +81,9 @@ def read_http_json(
 ) -> DataFrame:
     """Records of all fetched envelopes as rows; fails naming any URL whose document is not an envelope."""
     docs = fetch_documents(spark, urls, timeout).checkpoint(eager=True)
-    bad = docs.select("url", envelope_problem(F.col("body")).alias("problem")).where(F.col("problem").isNotNull()).collect()
+    parsed = parse_envelopes(docs, keep=["url"])
+    bad = parsed.where(F.col("problem").isNotNull()).select("url", "problem").collect()
     if bad:
         raise SnapshotError("invalid documents: " + "; ".join(f"{r['url']} ({r['problem']})" for r in bad))
     schema = schema or infer_schema(spark, docs)
-    return typed_columns(envelope_records(docs), schema)
+    return typed_columns(parsed.select(F.explode("data").alias("record")), schema)

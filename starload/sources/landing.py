@@ -28,7 +28,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from starload.functions.json import envelope_problem
+from starload.functions.json import envelope_problem, envelope_problem_of
 from starload.functions.names import normalized_name_expr
 
 RAW_FOLDER = "raw_data"
@@ -123,6 +123,13 @@ def latest_snapshot(files: DataFrame) -> DataFrame:
     return runs.join(latest, ["entity", "snapshot_day", "snapshot_time"], "left_semi")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a DataFrame read as fewer partitions than the cluster's cores (e.g. one Parquet row
+    group of file bodies) so parsing runs in parallel; larger inputs are left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_bodies(spark: SparkSession, locations: list[str]) -> DataFrame:
     """Read whole files as text: one row per file with its location and body."""
     if not locations:
@@ -143,9 +150,10 @@ def envelope_records(bodies: DataFrame, body_col: str = "body", keep: list[str]
     (for example the file path) are carried along.
     """
     keep = keep or []
-    doc = F.try_parse_json(F.col(body_col))
-    data = F.try_variant_get(doc, "$.data", "array<variant>")
-    return bodies.select(*keep, F.explode(data).alias("record"))
+    data = F.try_variant_get(F.try_parse_json(F.col(body_col)), "$.data", "array<variant>")
+    # The array is projected before the explode: expressions beside a generator
+    # would be evaluated once per generated row.
+    return bodies.select(*keep, data.alias("__data")).select(*keep, F.explode("__data").alias("record"))
 
 
 def normalized_fields(record: Column) -> Column:
@@ -183,7 +191,7 @@ def infer_schema(spark: SparkSession, bodies: DataFrame, body_col: str = "body")
     records list them. Only the small set of (field, kind) pairs reaches the
     driver.
     """
-    records = envelope_records(bodies, body_col)
+    records = parse_envelopes(bodies, body_col, keep=[]).select(F.explode("data").alias("record"))
     kinds: dict[str, set[str]] = {}
     for row in field_kinds(records).collect():
         kinds.setdefault(row["field"], set()).add(row["kind"])
@@ -262,11 +270,26 @@ def read_snapshot(
     if not locations:
         raise SnapshotError(f"{entity}: no files for {day.isoformat()}")
     bodies = read_bodies(spark, locations)
-    bad = bodies.select("location", envelope_problem(F.col("body")).alias("problem")).where(F.col("problem").isNotNull())
-    problems = bad.collect()
+    parsed = parse_envelopes(bodies, keep=["location"])
+    problems = parsed.where(F.col("problem").isNotNull()).select("location", "problem").collect()
     if problems:
         raise SnapshotError(
             f"{entity}: invalid files: " + "; ".join(f"{r['location']} ({r['problem']})" for r in problems)
         )
     schema = schema or infer_schema(spark, bodies)
-    return typed_columns(envelope_records(bodies), schema)
+    return typed_columns(parsed.select(F.explode("data").alias("record")), schema)
+
+
+def parse_envelopes(df: DataFrame, body_col: str = "body", keep: list[str] | None = None) -> DataFrame:
+    """Parse each body once: ``keep`` columns plus ``problem`` and ``data`` (array of VARIANT records).
+
+    ``data`` is null when the body is not a valid envelope. The parse is
+    projected before its uses, so it runs once per file, not once per use.
+    """
+    keep = list(keep if keep is not None else [c for c in df.columns if c != body_col])
+    parsed = df.select(*keep, F.try_parse_json(F.col(body_col)).alias("__doc"))
+    parsed = parsed.select(*keep, "__doc", F.try_variant_get(F.col("__doc"), "$.data", "variant").alias("__data"))
+    problem = envelope_problem_of(F.col("__doc"), F.col("__data"))
+    return parsed.select(
+        *keep, problem.alias("problem"), F.try_variant_get(F.col("__data"), "$", "array<variant>").alias("data")
+    )

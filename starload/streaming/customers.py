@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
-from starload.functions.json import envelope_problem
 from starload.sources import fs
-from starload.sources.landing import typed_columns
+from starload.sources.landing import parse_envelopes, typed_columns
 from starload.sources.tables import read_table, write_table
 from starload.streaming.files import landed_file_stream
 
@@ -29,15 +28,12 @@ CUSTOMER_FIELDS = StructType(
 def _apply_batch(table_path: str, rejected_path: str):
     def apply(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        checked = batch.select(
-            "location", "path", "landed_at", envelope_problem(F.col("body")).alias("problem"),
-            F.try_variant_get(F.try_parse_json("body"), "$.data", "array<variant>").alias("__data"),
-        )
+        checked = parse_envelopes(batch.select("path", "landed_at", "body"), keep=["path", "landed_at"])
         bad = checked.where(F.col("problem").isNotNull()).select("path", "landed_at", "problem")
         target = f"{rejected_path}/batch={batch_id}"
         if not fs.exists(spark, target):
             bad.write.mode("ignore").parquet(target)
-        recs = checked.where(F.col("problem").isNull()).select("path", "landed_at", F.explode("__data").alias("record"))
+        recs = checked.where(F.col("problem").isNull()).select("path", "landed_at", F.explode("data").alias("record"))
         rows = typed_columns(recs, CUSTOMER_FIELDS, keep=["path", "landed_at"]).where(F.col("customer_id").isNotNull())
         rows = rows.select(
             "customer_id", "customer_name", "segment", F.col("path").alias("source_path"), F.col("landed_at")
