@@ -44,10 +44,8 @@ def approx_sales_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def heavy_hitter_products_df(order_details: DataFrame, share: float = 0.01) -> DataFrame:
     lines = order_details.where(F.col("product_id").isNotNull())
     counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines_estimate"))
-    total = lines.agg(F.count(F.lit(1)).alias("__n"))
-    return counts.join(F.broadcast(total), how="inner").where(F.col("lines_estimate") >= F.col("__n") * share).select(
-        "product_id", "lines_estimate"
-    )
+    total = lines.agg(F.count(F.lit(1))).scalar()  # a scalar subquery, evaluated once
+    return counts.where(F.col("lines_estimate") >= total * share).select("product_id", "lines_estimate")
 
 
 def heavy_hitter_products(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -206,16 +206,15 @@ def sales_forecast_df(
     m = monthly_sales(order_details, order_headers)
     fit = m.where(F.col("month") < F.lit(first))
     recent_from = F.add_months(F.lit(first), -6)
-    recent = fit.where(F.col("month") >= recent_from).agg(F.sum("sales").alias("__now"))
-    before = fit.where((F.col("month") >= F.add_months(recent_from, -12)) & (F.col("month") < F.add_months(F.lit(first), -12))).agg(
-        F.sum("sales").alias("__then")
-    )
-    growth = recent.join(before, how="inner").select((F.col("__now") / F.col("__then")).alias("__g"))
+    now = fit.where(F.col("month") >= recent_from).agg(F.sum("sales")).scalar()
+    then = fit.where(
+        (F.col("month") >= F.add_months(recent_from, -12)) & (F.col("month") < F.add_months(F.lit(first), -12))
+    ).agg(F.sum("sales")).scalar()
     target = m.sparkSession.range(months).select(F.add_months(F.lit(first), F.col("id").cast("int")).alias("month"))
     last_year = fit.select(F.add_months("month", 12).alias("month"), F.col("sales").alias("__ly"))
-    out = target.join(last_year, "month", "left").join(F.broadcast(growth), how="inner")
+    out = target.join(last_year, "month", "left")
     out = out.join(m.select("month", F.col("sales").alias("actual")), "month", "left")
-    return out.select("month", (F.col("__ly") * F.col("__g")).alias("forecast"), "actual")
+    return out.select("month", (F.col("__ly") * now / then).alias("forecast"), "actual")
 
 
 def sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:

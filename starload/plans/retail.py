@@ -18,7 +18,6 @@ dimensions, and keys stay the same across days and reruns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from starload.operators.dimensions import attach_key, flag_exists, natural_dimension, surrogate_dimension

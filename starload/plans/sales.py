@@ -351,16 +351,12 @@ def basket_size_distribution_df(order_details: DataFrame, order_headers: DataFra
     lines = lines_with_known_order(order_details, order_headers)
     per_order = lines.groupBy("order_id").agg(F.count(F.lit(1)).cast("int").alias("lines_per_order"))
     dist = per_order.groupBy("lines_per_order").agg(F.count(F.lit(1)).alias("orders"))
-    total = Window.partitionBy()
-    return dist.withColumn("share", F.col("orders") / F.sum("orders").over(total))
+    total = per_order.agg(F.count(F.lit(1))).scalar()  # a scalar subquery, evaluated once
+    return dist.withColumn("share", F.col("orders") / total)
 
 
 def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How many orders have one, two, three or more distinct lines, and their share.
-
-    The final share uses a window over the basket-size histogram, which has one
-    row per distinct basket size.
-    """
+    """How many orders have one, two, three or more distinct lines, and their share of all orders."""
     return basket_size_distribution_df(*_t(spark, source_dir, "order_details", "order_headers"))
 
 

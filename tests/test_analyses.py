@@ -6,7 +6,6 @@ from collections import Counter
 from itertools import combinations
 
 import pandas as pd
-import pytest
 
 from starload.plans import approx, baskets, models
 

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from starload.functions.keys import surrogate_key
 from starload.operators.cleaning import dedup_by_key, distinct_rows, drop_null_keys

@@ -2,7 +2,7 @@
 
 import pytest
 
-from starload.plans import quality, retail, sales, star
+from starload.plans import approx, models, quality, retail, sales, star
 from starload.sources.operational import source_entities
 
 
@@ -21,13 +21,17 @@ def built(spark, sf):
         "customer_rfm_segments": sales.customer_rfm_segments(spark, sf),
         "load_audit": quality.load_audit(spark, sf),
         "star_sales_summary": star.star_sales_summary(spark, sf),
+        "heavy_hitter_products": approx.heavy_hitter_products(spark, sf),
+        "basket_size_distribution": sales.basket_size_distribution(spark, sf),
+        "sales_forecast": models.sales_forecast(spark, sf),
     }
 
 
 @pytest.mark.parametrize(
     "name",
     ["dim_customer", "dim_product", "dim_location", "dim_order_profile", "fact_orders", "order_lines",
-     "sales_by_month_market", "customer_rfm_segments", "load_audit", "star_sales_summary"],
+     "sales_by_month_market", "customer_rfm_segments", "load_audit", "star_sales_summary",
+     "heavy_hitter_products", "basket_size_distribution", "sales_forecast"],
 )
 def test_no_cartesian_product_or_python_udf(built, name):
     plan = _plan(built[name])
