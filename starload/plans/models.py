@@ -17,6 +17,7 @@ from starload.operators.joins import null_safe_join
 from starload.operators.ranking import group_median
 from starload.plans.baskets import basket_items, product_pair_counts_df
 from starload.plans.common import SOURCE_AS_OF, lines_joined_to_headers, month_start, product_attributes
+from starload.session import materialize
 from starload.sources.operational import read_source_table
 
 
@@ -28,11 +29,14 @@ def _t(spark: SparkSession, source_dir: str, *names: str) -> list[DataFrame]:
 def profit_anomalies_df(order_details: DataFrame, products: DataFrame, threshold: float = 4.0) -> DataFrame:
     lines = order_details.distinct().where(F.col("profit").isNotNull() & (F.col("sales") > 0))
     subs = product_attributes(products).select("product_id", "sub_category")
-    lines = lines.join(subs, "product_id", "inner").withColumn("margin", F.col("profit") / F.col("sales"))
+    lines = lines.join(subs, "product_id", "inner").select(
+        "row_id", "sub_category", "discount", (F.col("profit") / F.col("sales")).alias("margin")
+    )
+    lines = materialize(lines)
     group = ["sub_category", "discount"]
     med = group_median(lines, group, "margin", "median_margin")
     with_med = null_safe_join(lines, med, group)
-    with_med = with_med.withColumn("__dev", F.abs(F.col("margin") - F.col("median_margin")))
+    with_med = materialize(with_med.withColumn("__dev", F.abs(F.col("margin") - F.col("median_margin"))))
     mad = group_median(with_med, group, "__dev", "mad")
     scored = null_safe_join(with_med, mad, group).where(F.col("mad") > 0)
     scored = scored.withColumn("score", F.col("__dev") / (F.lit(1.4826) * F.col("mad")))

@@ -19,6 +19,7 @@ from starload.plans.common import (
     month_start,
     product_attributes,
 )
+from starload.session import materialize
 from starload.sources.operational import read_source_table
 
 
@@ -196,10 +197,12 @@ GROUP BY h.customer_id
 
 def customer_rfm_segments_df(order_details: DataFrame, order_headers: DataFrame, as_of: str = SOURCE_AS_OF) -> DataFrame:
     j = lines_joined_to_headers(order_details, order_headers).where(F.col("customer_id").isNotNull())
-    per = j.groupBy("customer_id").agg(
-        F.datediff(F.lit(as_of).cast("date"), F.max("order_date")).cast("int").alias("recency_days"),
-        F.countDistinct("order_id").alias("frequency"),
-        exact_sum("sales").alias("monetary"),
+    per = materialize(
+        j.groupBy("customer_id").agg(
+            F.datediff(F.lit(as_of).cast("date"), F.max("order_date")).cast("int").alias("recency_days"),
+            F.countDistinct("order_id").alias("frequency"),
+            exact_sum("sales").alias("monetary"),
+        )
     )
 
     def score(k: str, n: str = "group_rows") -> F.Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC so dates and run times never shift,
 # adaptive execution for runtime re-planning (partition coalescing, skew
@@ -45,3 +45,15 @@ def shared_work_dir(spark: SparkSession, purpose: str) -> str:
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; intermediate tables need a shared folder")
     return f"{root.rstrip('/')}/starload-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a reliable checkpoint when it feeds several later passes.
+
+    Uses the session's shared checkpoint folder, so later passes read stored
+    rows instead of recomputing the upstream joins, and a lost executor does
+    not replay them. Without a configured folder the DataFrame is returned as is.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df

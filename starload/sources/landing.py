@@ -235,23 +235,29 @@ def run_folder(root: str, entity: str, run_at: dt.datetime) -> str:
 def write_snapshot(df: DataFrame, root: str, entity: str, run_at: dt.datetime, max_records: int = 2000) -> DataFrame:
     """Land ``df`` as envelopes of at most ``max_records`` records in the run's folder.
 
-    Every envelope becomes its own file (one ``envelope=N`` folder each), an
-    empty table gives one ``{"data": []}`` file, and the run folder must not
-    exist yet, so earlier runs are never touched. Returns one row per written
-    file: entity, path (from ``raw_data/``) and records.
+    Every envelope becomes its own file, in an ``envelope=N/records=K``
+    folder, so the written files and their record counts are known from a
+    listing without reading the source twice. An empty table gives one
+    ``{"data": []}`` file. The run folder must not exist yet, so earlier runs
+    are never touched. Returns one row per written file: entity, path (from
+    ``raw_data/``) and records.
     """
     from starload.operators.envelopes import to_envelopes
 
     spark = df.sparkSession
     folder = run_folder(root, entity, run_at)
     envelopes = to_envelopes(df, max_records)
-    if df.isEmpty():
-        envelopes = spark.createDataFrame([(0, 0, '{"data": []}')], "envelope long, records long, body string")
-    envelopes.select("envelope", "body").write.mode("errorifexists").partitionBy("envelope").text(folder)
+    envelopes.select("envelope", "records", "body").write.mode("errorifexists").partitionBy("envelope", "records").text(folder)
     files = list_files(spark, folder)
-    files = files.withColumn("envelope", F.regexp_extract("path", r"/envelope=([0-9]+)/", 1).cast("long"))
-    counts = envelopes.select("envelope", "records")
-    return files.join(counts, "envelope").select(F.lit(entity).alias("entity"), "path", F.col("records").cast("bigint"))
+    if files.isEmpty():
+        empty = spark.createDataFrame([(0, 0, '{"data": []}')], "envelope long, records long, body string")
+        empty.write.mode("append").partitionBy("envelope", "records").text(folder)
+        files = list_files(spark, folder)
+    return files.select(
+        F.lit(entity).alias("entity"),
+        "path",
+        F.regexp_extract("path", r"/records=([0-9]+)/", 1).cast("bigint").alias("records"),
+    )
 
 
 def read_snapshot(
