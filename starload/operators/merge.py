@@ -30,15 +30,21 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) ->
     Source rows replace target rows with the same key whole, nulls included;
     source keys absent from the target are inserted; target rows whose key is
     absent from the source are kept unchanged. The source is cast to the
-    target's schema. The result is computed with one anti-join, which shuffles
-    both sides on the key.
+    target's schema.
+
+    Only key columns are shuffled to find the target keys missing from the
+    source (few, when each load is a full snapshot); the target's whole rows
+    are then filtered by a semi-join on those keys, which adaptive execution
+    broadcasts when the measured key set is small, so the stored table is not
+    shuffled row by row on every load.
     """
     keys = list(keys)
     if target is None:
         return source
     src = align_to(source, target.schema)
+    gone = target.select(*keys).join(src.select(*keys), keys, "left_anti").distinct()
     # A join on column names puts the keys first; restore the target's order.
-    kept = target.join(src.select(*keys).distinct(), keys, "left_anti").select(*target.columns)
+    kept = target.join(gone, keys, "left_semi").select(*target.columns)
     return kept.unionByName(src)
 
 

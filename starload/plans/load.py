@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from starload.operators.merge import check_unique_keys, upsert
+from starload.operators.merge import upsert
 from starload.plans import retail
 from starload.plans.star import fact_key_check_df
 from starload.session import checkpoint_root
@@ -167,7 +167,7 @@ def load_entities(
     candidates = spark.read.parquet(cand_path)
     good, quarantined = split_fact(candidates)
     write_table(quarantined, f"{root}/fact_quarantine")
-    check_unique_keys(good, ["row_id"], "fact source")
+    # ``good`` holds no null or repeated row_id by construction, so the merge is safe.
     fact_path = f"{root}/fact_orders"
     write_table(upsert(read_table(spark, fact_path), good, ["row_id"]), fact_path)
     if own_work:

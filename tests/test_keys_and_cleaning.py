@@ -1,4 +1,6 @@
 
+from pyspark.sql import functions as F
+
 from starload.functions.keys import surrogate_key
 from starload.operators.cleaning import dedup_by_key, distinct_rows, drop_null_keys
 
@@ -45,3 +47,17 @@ def test_dedup_honours_caller_ordering(spark):
 def test_distinct_is_exact(spark):
     df = spark.createDataFrame([("Lyon", None), ("Lyon ", None), ("lyon", None), ("Lyon", None)], "c string, s string")
     assert distinct_rows(df).count() == 3
+
+
+def test_lookup_join_and_computed_keys_agree(spark):
+    from starload.operators.dimensions import attach_key, lookup_key, surrogate_dimension
+
+    rows = [("Lyon", "Rhône", "France"), ("Singapore", None, "Singapore"), ("Lyon", "Rhône", "France"), (None, None, None)]
+    df = spark.createDataFrame(rows, "city string, state string, country string").withColumn("line", F.monotonically_increasing_id())
+    attrs = ["city", "state", "country"]
+    dim = surrogate_dimension(df, attrs, "k")
+    joined = {r["line"]: r["k"] for r in lookup_key(df, dim, attrs, "k").collect()}
+    computed = {r["line"]: r["k"] for r in attach_key(df, attrs, "k").collect()}
+    assert joined == computed and len(joined) == len(rows)
+    strict = lookup_key(df, dim, attrs, "k", null_safe=False).count()
+    assert strict == 2  # rows with a null attribute drop out of a plain equi-join
