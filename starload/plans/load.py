@@ -139,9 +139,20 @@ def read_staged(spark: SparkSession, staged: dict[str, str]) -> dict[str, DataFr
     }
 
 
-def write_dimension(spark: SparkSession, dim: DataFrame, path: str, key: str) -> None:
+def _target(spark: SparkSession, path: str, base: dict | None, name: str) -> DataFrame | None:
+    """The table a merge starts from: the current version, or the version recorded in ``base``."""
+    if base is None:
+        return read_table(spark, path)
+    from starload.sources.tables import read_version
+
+    version = base.get(name)
+    return None if version is None else read_version(spark, path, version)
+
+
+def write_dimension(spark: SparkSession, dim: DataFrame, path: str, key: str, base: dict | None = None) -> None:
     """Type 1 upsert of a dimension: one row per key (the built rows already are), then merge."""
-    write_table(upsert(read_table(spark, path), dim, [key]), path)
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    write_table(upsert(_target(spark, path, base, name), dim, [key]), path)
 
 
 def split_fact(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -153,15 +164,25 @@ def split_fact(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def load_entities(
-    spark: SparkSession, entities: dict[str, DataFrame], table_root: str, work: str | None = None
+    spark: SparkSession,
+    entities: dict[str, DataFrame],
+    table_root: str,
+    work: str | None = None,
+    base: dict | None = None,
 ) -> DataFrame:
-    """Build the star from entity DataFrames and upsert it under ``table_root``; returns row counts."""
+    """Build the star from entity DataFrames and upsert it under ``table_root``; returns row counts.
+
+    ``base`` (table -> version, from ``current_versions``) merges onto those
+    earlier versions instead of the current ones: reloading the most recent
+    day onto the state before its first load gives the same tables as one
+    load of its final snapshot.
+    """
     root = table_root.rstrip("/")
     own_work = work is None
     work = work or _work_folder(spark, table_root, None)
     star = retail.build_star(entities)
     for name, key in DIMENSIONS:
-        write_dimension(spark, star[name], f"{root}/{name}", key)
+        write_dimension(spark, star[name], f"{root}/{name}", key, base)
     cand_path = f"{work}/fact_candidates"
     star["fact_orders"].write.mode("errorifexists").parquet(cand_path)
     candidates = spark.read.parquet(cand_path)
@@ -169,24 +190,30 @@ def load_entities(
     write_table(quarantined, f"{root}/fact_quarantine")
     # ``good`` holds no null or repeated row_id by construction, so the merge is safe.
     fact_path = f"{root}/fact_orders"
-    write_table(upsert(read_table(spark, fact_path), good, ["row_id"]), fact_path)
+    write_table(upsert(_target(spark, fact_path, base, "fact_orders"), good, ["row_id"]), fact_path)
     if own_work:
         fs.delete_own(spark, work)
     return table_counts(spark, table_root)
 
 
 def load_day(
-    spark: SparkSession, raw_root: str, table_root: str, day: str | dt.date, work_root: str | None = None
+    spark: SparkSession,
+    raw_root: str,
+    table_root: str,
+    day: str | dt.date,
+    work_root: str | None = None,
+    base: dict | None = None,
 ) -> DataFrame:
     """Load one day's latest raw snapshots into the star under ``table_root``.
 
-    Returns one row per written table with its row count afterwards.
+    Returns one row per written table with its row count afterwards. See
+    ``load_entities`` for ``base``.
     """
     day = day if isinstance(day, dt.date) else parse_day(day)
     work = _work_folder(spark, table_root, work_root)
     try:
         staged = stage_snapshot(spark, choose_snapshot_files(spark, raw_root, day), work)
-        result = load_entities(spark, read_staged(spark, staged), table_root, work=work)
+        result = load_entities(spark, read_staged(spark, staged), table_root, work=work, base=base)
         result = spark.createDataFrame(result.collect(), result.schema)
     finally:
         if fs.exists(spark, work):

@@ -1,4 +1,4 @@
-"""Each query with reference SQL equals its DuckDB oracle on the sf0.01 tables.
+"""Each query with oracle SQL equals its DuckDB result on the sf0.01 tables.
 
 A module constant ``NAME_SQL`` is the oracle of the module's query function
 ``name(spark, source_dir)``.

@@ -51,3 +51,35 @@ def test_customer_upsert_latest_landed_record_wins(spark, tmp_path):
     assert got == {"C1": ("Ana Maria", "Corporate"), "C2": ("Bo", None)}
     rejected = spark.read.parquet(table + "_rejected").collect()
     assert [r["problem"] for r in rejected] == ["malformed_json"]
+
+
+def test_incremental_load_equals_one_load_of_the_final_snapshot(spark, tmp_path):
+    """A day first loaded from a partial snapshot, then completed by later files, ends as one clean load."""
+    import shutil
+
+    from fixture_day import DAY1, write_day
+    from starload.plans.load import STAR_TABLES, changed_rows, load_day
+    from starload.streaming.incremental import start_incremental_load
+
+    staging = str(tmp_path / "staging")
+    write_day(staging, "2024-03-05", DAY1)
+    # A later run of customers without C2 and with a renamed customer (made up for the test).
+    later = [{"Customer ID": "C1", "Customer Name": "Ana B", "Segment": "Consumer"}]
+    write_day(staging, "2024-03-05", {"customers": later}, run="093000")
+    clean = str(tmp_path / "clean")
+    load_day(spark, staging, clean, "2024-03-05")
+
+    watched, star, ckpt = str(tmp_path / "watched"), str(tmp_path / "star"), str(tmp_path / "ckpt")
+    os.makedirs(os.path.join(watched, "raw_data"))
+    files = sorted(
+        os.path.relpath(os.path.join(d, f), staging) for d, _, fs in os.walk(staging) for f in fs
+    )
+    first = [f for f in files if "093000" not in f]
+    for wave in (first, [f for f in files if f not in first]):
+        for rel in wave:
+            os.makedirs(os.path.dirname(os.path.join(watched, rel)), exist_ok=True)
+            shutil.copy(os.path.join(staging, rel), os.path.join(watched, rel))
+        start_incremental_load(spark, watched, star, ckpt).awaitTermination()
+    for t in STAR_TABLES:
+        a, b = read_table(spark, f"{star}/{t}"), read_table(spark, f"{clean}/{t}")
+        assert changed_rows(a, b) == 0, t
