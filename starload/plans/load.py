@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,50 +79,61 @@ def entity_schema(spark: SparkSession, entity: str, bodies: DataFrame) -> Struct
     return StructType(list(declared.fields) + [StructField(f.name, f.dataType) for f in extra])
 
 
+def _in_parallel(tasks: dict, workers: int = 6) -> dict:
+    """Run independent Spark jobs from a few driver threads; returns name -> result, raising the first error.
+
+    Small jobs (one entity, one dimension) rarely fill a cluster; submitting
+    them together lets the scheduler run them side by side.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(tasks)))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
+def _stage_entity(spark: SparkSession, entity: str, locations: list[str], work: str) -> tuple[str, list[str]]:
+    bodies = read_bodies(spark, locations)
+    schema = entity_schema(spark, entity, bodies)
+    # Each body is parsed once; file-level columns are computed before the
+    # explode, since expressions beside a generator run once per generated row.
+    checked = parse_envelopes(bodies, keep=["location"])
+    recs = checked.select("location", F.col("problem").alias("__problem"), F.explode_outer("data").alias("record"))
+    typed = recs.select(
+        "location",
+        "__problem",
+        F.col("record").isNotNull().alias("__is_record"),
+        normalized_fields(F.col("record")).alias("__fields"),
+    )
+    typed = typed.select(
+        "location",
+        "__problem",
+        "__is_record",
+        *[
+            F.variant_get(F.try_element_at(F.col("__fields"), F.lit(f.name)), "$", f.dataType.simpleString()).alias(f.name)
+            for f in schema.fields
+        ],
+    )
+    path = f"{work}/stage/{entity}"
+    typed.write.mode("errorifexists").parquet(path)
+    bad = spark.read.parquet(path).where(F.col("__problem").isNotNull()).select("location", "__problem").distinct()
+    return path, [f"{entity}: {r['location']} ({r['__problem']})" for r in bad.collect()]
+
+
 def stage_snapshot(spark: SparkSession, chosen: DataFrame, work: str, entities=ENTITIES) -> dict[str, str]:
     """Parse the chosen files once and stage typed records per entity; fail naming bad entities.
 
     Returns entity -> staged Parquet path. Raises ``SnapshotError`` naming
-    every missing entity and every file that is not a valid envelope.
+    every missing entity and every file that is not a valid envelope. The
+    entities are staged concurrently.
     """
     rows = chosen.collect()  # the chosen file list: one small row per file
     by_entity: dict[str, list[str]] = {}
     for r in rows:
         by_entity.setdefault(r["entity"], []).append(r["location"])
     missing = [e for e in entities if e not in by_entity]
-    staged: dict[str, str] = {}
-    problems: list[str] = []
-    for entity in entities:
-        if entity in missing:
-            continue
-        bodies = read_bodies(spark, by_entity[entity])
-        schema = entity_schema(spark, entity, bodies)
-        # Each body is parsed once; file-level columns are computed before the
-        # explode, since expressions beside a generator run once per generated row.
-        checked = parse_envelopes(bodies, keep=["location"])
-        recs = checked.select(
-            "location", F.col("problem").alias("__problem"), F.explode_outer("data").alias("record")
-        )
-        typed = recs.select(
-            "location",
-            "__problem",
-            F.col("record").isNotNull().alias("__is_record"),
-            normalized_fields(F.col("record")).alias("__fields"),
-        )
-        typed = typed.select(
-            "location",
-            "__problem",
-            "__is_record",
-            *[
-                F.variant_get(F.try_element_at(F.col("__fields"), F.lit(f.name)), "$", f.dataType.simpleString()).alias(f.name)
-                for f in schema.fields
-            ],
-        )
-        path = f"{work}/stage/{entity}"
-        typed.write.mode("errorifexists").parquet(path)
-        staged[entity] = path
-        bad = spark.read.parquet(path).where(F.col("__problem").isNotNull()).select("location", "__problem").distinct()
-        problems += [f"{entity}: {r['location']} ({r['__problem']})" for r in bad.collect()]
+    present = [e for e in entities if e in by_entity]
+    done = _in_parallel({e: (lambda e=e: _stage_entity(spark, e, by_entity[e], work)) for e in present})
+    staged = {e: done[e][0] for e in present}
+    problems = [p for e in present for p in done[e][1]]
     if missing or problems:
         parts = []
         if missing:
@@ -181,8 +193,10 @@ def load_entities(
     own_work = work is None
     work = work or _work_folder(spark, table_root, None)
     star = retail.build_star(entities)
-    for name, key in DIMENSIONS:
-        write_dimension(spark, star[name], f"{root}/{name}", key, base)
+    # The four dimensions are independent; all are written before the fact.
+    _in_parallel(
+        {name: (lambda name=name, key=key: write_dimension(spark, star[name], f"{root}/{name}", key, base)) for name, key in DIMENSIONS}
+    )
     cand_path = f"{work}/fact_candidates"
     star["fact_orders"].write.mode("errorifexists").parquet(cand_path)
     candidates = spark.read.parquet(cand_path)

@@ -546,3 +546,80 @@ SELECT a.category, a.year, CAST(a.s AS DOUBLE) AS sales, CAST(b.s AS DOUBLE) AS
        CASE WHEN b.s <> 0 THEN CAST(a.s / b.s AS DOUBLE) - 1 END AS growth
 FROM y a LEFT JOIN y b ON a.category IS NOT DISTINCT FROM b.category AND b.year = a.year - 1
 """
+
+
+# --------------------------------------------------------------------------- shipping cost at the shipment grain
+def shipping_cost_by_region_df(shipping: DataFrame, order_headers: DataFrame) -> DataFrame:
+    ids = order_headers.select("order_id").where(F.col("order_id").isNotNull())
+    ships = shipping.distinct().where(F.col("order_id").isNotNull()).join(ids, "order_id", "left_semi")
+    out = ships.groupBy("region", "ship_mode").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.countDistinct("order_id").alias("orders"),
+        exact_sum("shipping_cost").alias("shipping_cost"),
+        F.count("shipping_cost").alias("__costed"),
+    )
+    # The mean is taken from the exact sum, so it does not depend on summation order.
+    return out.select(
+        "region", "ship_mode", "shipments", "orders", "shipping_cost",
+        (F.col("shipping_cost") / F.col("__costed")).alias("avg_cost"),
+    )
+
+
+def shipping_cost_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Shipments, orders and shipping cost per destination region and ship mode.
+
+    Cost is counted once per shipment: the order-line fact repeats a
+    shipment's cost on each of its lines, so summing it there overcounts.
+    """
+    return shipping_cost_by_region_df(*_t(spark, source_dir, "shipping", "order_headers"))
+
+
+SHIPPING_COST_BY_REGION_SQL = """
+SELECT region, ship_mode, count(*) AS shipments, count(DISTINCT order_id) AS orders,
+       CAST(sum(CAST(shipping_cost AS DECIMAL(18,6))) AS DOUBLE) AS shipping_cost,
+       CAST(sum(CAST(shipping_cost AS DECIMAL(18,6))) AS DOUBLE) / count(shipping_cost) AS avg_cost
+FROM (SELECT DISTINCT * FROM shipping)
+WHERE order_id IS NOT NULL AND order_id IN (SELECT order_id FROM order_headers WHERE order_id IS NOT NULL)
+GROUP BY region, ship_mode
+"""
+
+
+# --------------------------------------------------------------------------- sales by customer segment
+def sales_by_segment_df(order_details: DataFrame, order_headers: DataFrame, customers: DataFrame) -> DataFrame:
+    j = lines_joined_to_headers(order_details, order_headers)
+    segments = (
+        customers.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(F.min("segment").alias("segment"))
+    )
+    j = j.join(segments, "customer_id", "left")
+    return j.groupBy("segment").agg(
+        F.countDistinct("customer_id").alias("customers"),
+        F.countDistinct("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("lines"),
+        exact_sum("sales").alias("sales"),
+        exact_sum("profit").alias("profit"),
+    )
+
+
+def sales_by_segment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers, orders, lines, sales and profit per customer segment as stored.
+
+    A customer's segment is the least among its customer rows; orders of
+    unknown or missing customers form the null segment.
+    """
+    return sales_by_segment_df(*_t(spark, source_dir, "order_details", "order_headers", "customers"))
+
+
+SALES_BY_SEGMENT_SQL = """
+WITH l AS (SELECT DISTINCT * FROM order_details),
+     h AS (SELECT DISTINCT * FROM order_headers WHERE order_id IS NOT NULL),
+     c AS (SELECT customer_id, min(segment) AS segment FROM customers
+           WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT c.segment, count(DISTINCT h.customer_id) AS customers, count(DISTINCT l.order_id) AS orders,
+       count(*) AS lines,
+       CAST(sum(CAST(l.sales AS DECIMAL(18,6))) AS DOUBLE) AS sales,
+       CAST(sum(CAST(l.profit AS DECIMAL(18,6))) AS DOUBLE) AS profit
+FROM l JOIN h ON l.order_id = h.order_id LEFT JOIN c ON h.customer_id = c.customer_id
+GROUP BY c.segment
+"""
