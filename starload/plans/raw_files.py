@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions.json import json_kind
@@ -86,14 +86,37 @@ def schema_drift_report_df(landed: DataFrame) -> DataFrame:
     files = describe_paths(landed.select("path", "body"))
     run = ["entity", "snapshot_day", "snapshot_time"]
     recs = valid_records(files.select(*run, "body"), run)
-    run_records = recs.groupBy(*run).agg(F.count(F.lit(1)).alias("__run_records"))
-    fields = recs.select(*run, F.explode(F.try_variant_get(F.col("record"), "$", "map<string,variant>")).alias("field", "value"))
-    kinds = fields.groupBy(*run, "field", json_kind(F.col("value")).alias("kind")).agg(F.count(F.lit(1)).alias("records"))
-    present = kinds.groupBy(*run, "field").agg(F.sum("records").alias("__present"))
-    absent = present.join(run_records, run).select(
-        *run, "field", F.lit("absent").alias("kind"), (F.col("__run_records") - F.col("__present")).alias("records")
-    ).where(F.col("records") > 0)
-    return kinds.unionByName(absent).select(*run, "field", "kind", F.col("records").cast("bigint"))
+    # Each record contributes its fields plus one marker entry with a null key
+    # (JSON keys are never null), so one aggregate counts both the kinds and
+    # the run's records, from a single parse.
+    fields = F.map_entries(F.try_variant_get(F.col("record"), "$", "map<string,variant>"))
+    marker = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("variant").alias("value")))
+    entries = recs.select(*run, F.explode(F.concat(F.coalesce(fields, F.array().cast("array<struct<key:string,value:variant>>")), marker)).alias("e"))
+    kinds = entries.groupBy(*run, F.col("e.key").alias("field"), json_kind(F.col("e.value")).alias("kind")).agg(
+        F.count(F.lit(1)).alias("records")
+    )
+    # Windows over the (small) per-field counts give each field its run's record
+    # count and its present total; the first row of each field also emits the
+    # 'absent' row, so the whole report comes from one branch of the plan.
+    per_run = Window.partitionBy(*run)
+    per_field = Window.partitionBy(*run, "field")
+    kinds = kinds.select(
+        *run,
+        "field",
+        "kind",
+        "records",
+        F.max(F.when(F.col("field").isNull(), F.col("records"))).over(per_run).alias("__run_records"),
+        F.sum("records").over(per_field).alias("__present"),
+        F.row_number().over(per_field.orderBy("kind")).alias("__nth"),
+    ).where(F.col("field").isNotNull())
+    missing = F.col("__run_records") - F.col("__present")
+    rows = F.array(F.struct(F.col("kind"), F.col("records")))
+    with_absent = F.when(
+        (F.col("__nth") == 1) & (missing > 0),
+        F.concat(rows, F.array(F.struct(F.lit("absent").alias("kind"), missing.alias("records")))),
+    ).otherwise(rows)
+    out = kinds.select(*run, "field", F.explode(with_absent).alias("r"))
+    return out.select(*run, "field", F.col("r.kind").alias("kind"), F.col("r.records").cast("bigint").alias("records"))
 
 
 def schema_drift_report(spark: SparkSession, source_dir: str) -> DataFrame:

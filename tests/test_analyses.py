@@ -157,3 +157,44 @@ def test_recommendations_exclude_bought_products(spark, sf, duck):
         ).fetchall()
     )
     assert not any((c, p) in bought for c, p in zip(rec["customer_id"], rec["product_id"]))
+
+
+def test_schema_drift_report_against_python_json(spark, sf, duck):
+    import json
+    import re
+    from collections import defaultdict
+
+    from starload.plans.raw_files import schema_drift_report
+
+    def kind(v):
+        if v is None:
+            return "null"
+        if isinstance(v, bool):
+            return "boolean"
+        if isinstance(v, (int, float)):
+            return "number"
+        return {str: "string", dict: "object", list: "array"}[type(v)]
+
+    runs = defaultdict(list)
+    for path, body in duck.execute("SELECT path, body FROM landing_files").fetchall():
+        try:
+            doc = json.loads(body)
+        except ValueError:
+            continue
+        if not isinstance(doc, dict) or not isinstance(doc.get("data"), list):
+            continue
+        ent, y, m, d, name = re.search(r"raw_data/([^/]+)/year=(\d+)/month=(\d+)/day=(\d+)/([^/]+)$", path).groups()
+        runs[(ent, f"{y}-{m}-{d}", name[len(ent) + 1 : len(ent) + 7])].extend(doc["data"])
+    expected = Counter()
+    for key, recs in runs.items():
+        fields = {k for r in recs for k in r}
+        for r in recs:
+            for f in fields:
+                expected[key + (f, kind(r[f]) if f in r else "absent")] += 1
+    got = Counter(
+        {
+            (r["entity"], str(r["snapshot_day"]), r["snapshot_time"], r["field"], r["kind"]): r["records"]
+            for r in schema_drift_report(spark, sf).collect()
+        }
+    )
+    assert got == expected
