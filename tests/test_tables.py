@@ -50,3 +50,20 @@ def test_unique_key_check(spark):
         check_unique_keys(spark.createDataFrame([(1,), (1,)], "k int"), ["k"])
     with pytest.raises(MergeKeyError):
         check_unique_keys(spark.createDataFrame([(None,)], "k int"), ["k"])
+
+
+def test_upsert_properties_on_random_inputs(spark):
+    import random
+
+    rnd = random.Random(11)
+    for _ in range(3):
+        target = {k: rnd.choice(["a", "b", None]) for k in rnd.sample(range(40), 15)}
+        source = {k: rnd.choice(["x", "y", None]) for k in rnd.sample(range(40), 15)}
+        t = spark.createDataFrame(sorted(target.items()), "k int, v string")
+        s = spark.createDataFrame(sorted(source.items()), "k int, v string")
+        merged = dict(map(tuple, upsert(t, s, ["k"]).collect()))
+        assert set(merged) == set(target) | set(source)
+        assert all(merged[k] == v for k, v in source.items())
+        assert all(merged[k] == v for k, v in target.items() if k not in source)
+        again = dict(map(tuple, upsert(upsert(t, s, ["k"]), s, ["k"]).collect()))
+        assert again == merged
