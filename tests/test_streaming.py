@@ -12,6 +12,7 @@ from starload.streaming.orders import ORDER_HEADER_SCHEMA, start_daily_order_cou
 def test_daily_order_counts_survive_restarts_repeats_and_late_rows(spark, tmp_path):
     folder, table, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     d = dt.date
+    # Order rows below are made up for the test.
     waves = [
         [("o1", "c1", d(2026, 3, 2), "High", "EU"), ("o2", "c2", d(2026, 3, 2), "Low", None)],
         [("o1", "c1", d(2026, 3, 2), "High", "EU"), ("o3", "c1", d(2024, 1, 5), "Low", "EU")],  # a repeat and a late row
