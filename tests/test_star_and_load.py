@@ -110,3 +110,14 @@ def test_cli_exits_with_status_one_without_a_day():
 
     assert main(["load-day", "/raw", "/star"]) == 1
     assert main(["load-day", "/raw", "/star", "2026-13-01"]) == 1
+
+
+def test_the_last_load_wins_even_for_an_older_day(spark, roots):
+    raw, star = roots
+    write_day(raw, "2024-03-05", DAY1)
+    write_day(raw, "2024-03-06", day2())
+    load_day(spark, raw, star, "2024-03-06")
+    load_day(spark, raw, star, "2024-03-05")
+    t = read_star(spark, star)
+    assert t["dim_product"].where("product_id = 'P1'").first()["product_name"] == "Desk"
+    assert {r["row_id"] for r in t["fact_orders"].collect()} == {1, 2, 3, 6}
