@@ -237,11 +237,12 @@ def load_day(
 
 def table_counts(spark: SparkSession, table_root: str, tables=STAR_TABLES) -> DataFrame:
     """Row count of each star table's current version (one small row per table)."""
-    rows = []
-    for t in tables:
+    def count(t: str) -> int:
         df = read_table(spark, f"{table_root.rstrip('/')}/{t}")
-        rows.append((t, df.count() if df is not None else 0))
-    return spark.createDataFrame(rows, "table_name string, row_count bigint")
+        return df.count() if df is not None else 0
+
+    counts = _in_parallel({t: (lambda t=t: count(t)) for t in tables})
+    return spark.createDataFrame([(t, counts[t]) for t in tables], "table_name string, row_count bigint")
 
 
 def read_star(spark: SparkSession, table_root: str) -> dict[str, DataFrame]:
