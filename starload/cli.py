@@ -2,6 +2,7 @@
 
     python -m starload.cli load-day <raw_root> <table_root> <YYYY-MM-DD>
     python -m starload.cli extract <source_dir> <raw_root> <run time, ISO with zone>
+    python -m starload.cli stream-load <raw_root> <table_root> <checkpoint> [--once]
 
 A missing or invalid day exits with status 1 before any Spark work starts.
 """
@@ -19,7 +20,7 @@ def main(argv: list[str] | None = None) -> int:
     args = list(sys.argv[1:] if argv is None else argv)
     logging.basicConfig(level=logging.INFO)
     log = logging.getLogger("starload")
-    if not args or args[0] not in {"load-day", "extract"}:
+    if not args or args[0] not in {"load-day", "extract", "stream-load"}:
         log.error("usage:%s", USAGE)
         return 1
     if args[0] == "load-day":
@@ -40,6 +41,17 @@ def main(argv: list[str] | None = None) -> int:
         for row in load_day(spark, args[1], args[2], day).collect():
             log.info("%s: %d rows", row["table_name"], row["row_count"])
         return 0
+    if args[0] == "stream-load":
+        if len(args) < 4:
+            log.error("missing argument: stream-load needs <raw_root> <table_root> <checkpoint>")
+            return 1
+        from starload.session import build_session
+        from starload.streaming.incremental import start_incremental_load
+
+        spark = build_session("starload-stream-load")
+        query = start_incremental_load(spark, args[1], args[2], args[3], available_now="--once" in args[4:])
+        query.awaitTermination()
+        return 0
     if len(args) < 4:
         log.error("missing argument: extract needs <source_dir> <raw_root> <run time>")
         return 1

@@ -121,3 +121,10 @@ def test_the_last_load_wins_even_for_an_older_day(spark, roots):
     t = read_star(spark, star)
     assert t["dim_product"].where("product_id = 'P1'").first()["product_name"] == "Desk"
     assert {r["row_id"] for r in t["fact_orders"].collect()} == {1, 2, 3, 6}
+
+
+def test_cli_stream_load_needs_its_folders():
+    from starload.cli import main
+
+    assert main(["stream-load", "/raw", "/star"]) == 1
+    assert main(["unknown"]) == 1
