@@ -192,22 +192,27 @@ def load_entities(
     root = table_root.rstrip("/")
     own_work = work is None
     work = work or _work_folder(spark, table_root, None)
-    star = retail.build_star(entities)
-    # The four dimensions are independent; all are written before the fact.
-    _in_parallel(
-        {name: (lambda name=name, key=key: write_dimension(spark, star[name], f"{root}/{name}", key, base)) for name, key in DIMENSIONS}
-    )
-    cand_path = f"{work}/fact_candidates"
-    star["fact_orders"].write.mode("errorifexists").parquet(cand_path)
-    candidates = spark.read.parquet(cand_path)
-    good, quarantined = split_fact(candidates)
-    write_table(quarantined, f"{root}/fact_quarantine")
-    # ``good`` holds no null or repeated row_id by construction, so the merge is safe.
-    fact_path = f"{root}/fact_orders"
-    write_table(upsert(_target(spark, fact_path, base, "fact_orders"), good, ["row_id"]), fact_path)
-    if own_work:
-        fs.delete_own(spark, work)
-    return table_counts(spark, table_root)
+    try:
+        star = retail.build_star(entities)
+        # The four dimensions are independent; all are written before the fact.
+        _in_parallel(
+            {
+                name: (lambda name=name, key=key: write_dimension(spark, star[name], f"{root}/{name}", key, base))
+                for name, key in DIMENSIONS
+            }
+        )
+        cand_path = f"{work}/fact_candidates"
+        star["fact_orders"].write.mode("errorifexists").parquet(cand_path)
+        candidates = spark.read.parquet(cand_path)
+        good, quarantined = split_fact(candidates)
+        write_table(quarantined, f"{root}/fact_quarantine")
+        # ``good`` holds no null or repeated row_id by construction, so the merge is safe.
+        fact_path = f"{root}/fact_orders"
+        write_table(upsert(_target(spark, fact_path, base, "fact_orders"), good, ["row_id"]), fact_path)
+        return table_counts(spark, table_root)
+    finally:
+        if own_work and fs.exists(spark, work):
+            fs.delete_own(spark, work)
 
 
 def load_day(
