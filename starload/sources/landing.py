@@ -130,11 +130,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
+_GLOB_CHARS = re.compile(r"([\\\[\]{}*?])")
+
+
 def read_bodies(spark: SparkSession, locations: list[str]) -> DataFrame:
-    """Read whole files as text: one row per file with its location and body."""
+    """Read whole files as text: one row per file with its location and body.
+
+    Locations are exact file paths: glob characters in file names are escaped.
+    """
     if not locations:
         return spark.createDataFrame([], "location string, body string")
-    raw = spark.read.format("binaryFile").load(locations)
+    raw = spark.read.format("binaryFile").load([_GLOB_CHARS.sub(r"\\\1", loc) for loc in locations])
     return raw.select(F.col("path").alias("location"), F.col("content").cast("string").alias("body"))
 
 

@@ -83,3 +83,14 @@ def test_snapshot_write_and_declared_read(spark, tmp_path):
     assert read_snapshot(spark, root, "nothing", "2026-12-30", df.schema).count() == 0
     with pytest.raises(Exception):
         write_snapshot(df, root, "things", run)  # a run never overwrites earlier files
+
+
+def test_file_names_with_glob_characters_are_read_exactly(spark, tmp_path):
+    from starload.sources.landing import read_bodies
+
+    odd = tmp_path / "orders_061500_0 [copy] {2}.json"
+    odd.write_text('{"data": [{"a": 1}]}')
+    (tmp_path / "orders_061500_0 c.json").write_text('{"data": []}')
+    rows = read_bodies(spark, [str(odd)]).collect()
+    assert len(rows) == 1 and rows[0]["body"] == '{"data": [{"a": 1}]}'
+    assert rows[0]["location"].endswith("[copy] {2}.json")
