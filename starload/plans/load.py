@@ -39,9 +39,11 @@ from starload.sources.landing import (
     latest_snapshot,
     list_raw_files,
     normalized_fields,
+    chosen_runs,
     parse_day,
     parse_envelopes,
-    read_bodies,
+    read_bodies_matching,
+    run_patterns,
 )
 from starload.sources.operational import ENTITIES
 from starload.sources.tables import read_table, write_table
@@ -90,8 +92,8 @@ def _in_parallel(tasks: dict, workers: int = 6) -> dict:
         return {name: f.result() for name, f in futures.items()}
 
 
-def _stage_entity(spark: SparkSession, entity: str, locations: list[str], work: str) -> tuple[str, list[str]]:
-    bodies = read_bodies(spark, locations)
+def _stage_entity(spark: SparkSession, entity: str, patterns: list[str], work: str) -> tuple[str, list[str]]:
+    bodies = read_bodies_matching(spark, patterns)
     schema = entity_schema(spark, entity, bodies)
     # Each body is parsed once; file-level columns are computed before the
     # explode, since expressions beside a generator run once per generated row.
@@ -118,17 +120,18 @@ def _stage_entity(spark: SparkSession, entity: str, locations: list[str], work:
     return path, [f"{entity}: {r['location']} ({r['__problem']})" for r in bad.collect()]
 
 
-def stage_snapshot(spark: SparkSession, chosen: DataFrame, work: str, entities=ENTITIES) -> dict[str, str]:
-    """Parse the chosen files once and stage typed records per entity; fail naming bad entities.
+def stage_snapshot(
+    spark: SparkSession, raw_root: str, day: dt.date, work: str, entities=ENTITIES
+) -> dict[str, str]:
+    """Parse the day's chosen runs once and stage typed records per entity; fail naming bad entities.
 
     Returns entity -> staged Parquet path. Raises ``SnapshotError`` naming
-    every missing entity and every file that is not a valid envelope. The
-    entities are staged concurrently.
+    every missing entity and every file that is not a valid envelope. Only
+    the chosen run of each entity reaches the driver; its files are read by
+    pattern. The entities are staged concurrently.
     """
-    rows = chosen.collect()  # the chosen file list: one small row per file
-    by_entity: dict[str, list[str]] = {}
-    for r in rows:
-        by_entity.setdefault(r["entity"], []).append(r["location"])
+    runs = chosen_runs(list_raw_files(spark, raw_root, day))
+    by_entity = {r["entity"]: run_patterns(raw_root, r) for r in runs}
     missing = [e for e in entities if e not in by_entity]
     present = [e for e in entities if e in by_entity]
     done = _in_parallel({e: (lambda e=e: _stage_entity(spark, e, by_entity[e], work)) for e in present})
@@ -231,7 +234,7 @@ def load_day(
     day = day if isinstance(day, dt.date) else parse_day(day)
     work = _work_folder(spark, table_root, work_root)
     try:
-        staged = stage_snapshot(spark, choose_snapshot_files(spark, raw_root, day), work)
+        staged = stage_snapshot(spark, raw_root, day, work)
         result = load_entities(spark, read_staged(spark, staged), table_root, work=work, base=base)
         result = spark.createDataFrame(result.collect(), result.schema)
     finally:

@@ -33,6 +33,7 @@ from starload.functions.names import normalized_name_expr
 
 RAW_FOLDER = "raw_data"
 _RELATIVE = r"(raw_data/[^/]+/year=[0-9]{4}/month=[0-9]{2}/day=[0-9]{2}/.*)$"
+_GLOB_CHARS = re.compile(r"([\\\[\]{}*?])")
 
 
 class SnapshotError(RuntimeError):
@@ -112,6 +113,32 @@ def day_scan(spark: SparkSession, root: str, day_text: str) -> DataFrame:
     return list_raw_files(spark, root, day).select("entity", "path")
 
 
+def chosen_runs(files: DataFrame) -> list:
+    """The latest run of each entity as (entity, snapshot_day, snapshot_time, in_run_folder) rows.
+
+    One small row per entity and day reaches the driver; the files themselves
+    are then read by pattern (``run_patterns``), never listed one by one.
+    """
+    chosen = latest_snapshot(files).select(
+        "entity", "snapshot_day", "snapshot_time", F.col("path").contains("/run=").alias("in_run_folder")
+    )
+    return chosen.distinct().collect()
+
+
+def run_patterns(root: str, run) -> list[str]:
+    """Glob patterns matching exactly the files of one chosen run."""
+    folder = day_folder(_GLOB_CHARS.sub(r"\\\1", root), run["entity"], run["snapshot_day"])
+    if run["in_run_folder"]:
+        return [f"{folder}/run={run['snapshot_time']}"]
+    return [f"{folder}/{run['entity']}_{run['snapshot_time']}_*"]
+
+
+def read_bodies_matching(spark: SparkSession, patterns: list[str]) -> DataFrame:
+    """Read whole files matching glob patterns (recursively): one row per file with location and body."""
+    raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(patterns)
+    return raw.select(F.col("path").alias("location"), F.col("content").cast("string").alias("body"))
+
+
 def latest_snapshot(files: DataFrame) -> DataFrame:
     """Keep, per entity and day, the files of the run with the greatest HHMMSS.
 
@@ -130,9 +157,6 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
-_GLOB_CHARS = re.compile(r"([\\\[\]{}*?])")
-
-
 def read_bodies(spark: SparkSession, locations: list[str]) -> DataFrame:
     """Read whole files as text: one row per file with its location and body.
 
@@ -277,11 +301,10 @@ def read_snapshot(
     and an empty snapshot yields an empty table of that schema.
     """
     day = day if isinstance(day, dt.date) else parse_day(day)
-    files = latest_snapshot(list_raw_files(spark, root, day).where(F.col("entity") == entity))
-    locations = [r["location"] for r in files.select("location").collect()]
-    if not locations:
+    runs = chosen_runs(list_raw_files(spark, root, day).where(F.col("entity") == entity))
+    if not runs:
         raise SnapshotError(f"{entity}: no files for {day.isoformat()}")
-    bodies = read_bodies(spark, locations)
+    bodies = read_bodies_matching(spark, run_patterns(root, runs[0]))
     parsed = parse_envelopes(bodies, keep=["location"])
     problems = parsed.where(F.col("problem").isNotNull()).select("location", "problem").collect()
     if problems:
