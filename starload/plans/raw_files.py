@@ -89,9 +89,11 @@ def schema_drift_report_df(landed: DataFrame) -> DataFrame:
     # Each record contributes its fields plus one marker entry with a null key
     # (JSON keys are never null), so one aggregate counts both the kinds and
     # the run's records, from a single parse.
+    entry_type = "array<struct<key:string,value:variant>>"
     fields = F.map_entries(F.try_variant_get(F.col("record"), "$", "map<string,variant>"))
+    fields = F.coalesce(fields, F.array().cast(entry_type))  # a record that is not an object has no fields
     marker = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("variant").alias("value")))
-    entries = recs.select(*run, F.explode(F.concat(F.coalesce(fields, F.array().cast("array<struct<key:string,value:variant>>")), marker)).alias("e"))
+    entries = recs.select(*run, F.explode(F.concat(fields, marker)).alias("e"))
     kinds = entries.groupBy(*run, F.col("e.key").alias("field"), json_kind(F.col("e.value")).alias("kind")).agg(
         F.count(F.lit(1)).alias("records")
     )
