@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,33 +29,43 @@ def build_session(app_name: str = "starload", master: str | None = None, conf: d
     return builder.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str | None:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``), if one is configured."""
-    found = spark.sparkContext.getCheckpointDir()
-    if found:
-        return found
-    return spark.conf.get("spark.checkpoint.dir", None) or None
+def checkpoint_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder (``spark.checkpoint.dir``) that every executor can read.
 
+    A local session without one gets a fresh temporary folder, as driver and
+    executors are then one process. On a cluster a missing setting is an error.
+    """
+    context = spark.sparkContext
+    found = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not found:
+        if not re.match(r"local(\[|$)", context.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; intermediate tables need a shared folder")
+        found = tempfile.mkdtemp(prefix="starload-checkpoints-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(found)
+    return found
 
-def shared_work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for intermediate tables under the shared checkpoint folder.
 
-    Raises when no shared folder is configured: intermediate tables must live
-    where every executor can read them.
-    """
-    root = checkpoint_root(spark)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; intermediate tables need a shared folder")
-    return f"{root.rstrip('/')}/starload-{purpose}-{uuid.uuid4().hex[:12]}"
+def shared_work_dir(spark: SparkSession, purpose: str) -> str:
+    """The path of a fresh folder for intermediate tables under the shared checkpoint folder."""
+    return f"{checkpoint_root(spark).rstrip('/')}/starload-{purpose}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once as a reliable checkpoint when it feeds several later passes.
 
-    Uses the session's shared checkpoint folder, so later passes read stored
-    rows instead of recomputing the upstream joins, and a lost executor does
-    not replay them. Without a configured folder the DataFrame is returned as is.
+    Later passes read stored rows instead of recomputing the upstream joins,
+    and a lost executor does not replay them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet in the shared folder and read it back.
+
+    Like ``materialize``, but compressed and with column pruning for later passes.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    path = shared_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
