@@ -12,6 +12,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.operators.components import connected_components
 from starload.plans.common import lines_with_known_order
 from starload.sources.operational import read_source_table
 
@@ -74,44 +75,6 @@ def frequent_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
     return frequent_itemsets_df(*t)
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every vertex of an undirected graph with the least vertex id of its component.
-
-    Min-label propagation: each round every vertex takes the least label among
-    itself and its neighbours; rounds stop when no label changes. The edges
-    are materialised once and the labels after every round, as reliable
-    checkpoints in the session's checkpoint folder, so each round reads small
-    stored tables instead of replaying the loop, and a lost executor costs one
-    round at most.
-    """
-    spark = edges.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        raise RuntimeError("connected_components needs spark.checkpoint.dir (a shared folder)")
-    both = (
-        edges.select(F.col("src"), F.col("dst"))
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .distinct()
-        .checkpoint(eager=True)
-    )
-    labels = both.select(F.col("src").alias("vertex")).distinct().withColumn("label", F.col("vertex"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("vertex", "src"), "src").select(
-            F.col("dst").alias("vertex"), F.col("label").alias("offer")
-        )
-        best = offers.groupBy("vertex").agg(F.min("offer").alias("offer"))
-        nxt = labels.join(best, "vertex", "left").select(
-            "vertex",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("__moved"),
-        ).checkpoint(eager=True)
-        moved = nxt.where(F.col("__moved")).limit(1).count()
-        labels = nxt.drop("__moved")
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"labels still changing after {max_rounds} rounds")
-
-
 def co_purchase_components_df(order_details: DataFrame, order_headers: DataFrame, min_orders: int = 3) -> DataFrame:
     pairs = product_pair_counts_df(order_details, order_headers, min_orders)
     labels = connected_components(pairs.select(F.col("product_a").alias("src"), F.col("product_b").alias("dst")))

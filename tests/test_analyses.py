@@ -116,7 +116,7 @@ def test_components_against_union_find(spark, sf):
 
 def test_components_on_a_small_graph(spark):
     edges = spark.createDataFrame([("b", "a"), ("c", "b"), ("x", "y"), ("d", "c")], "src string, dst string")
-    labels = {r["vertex"]: r["label"] for r in baskets.connected_components(edges).collect()}
+    labels = {r["vertex"]: r["label"] for r in connected_components(edges).collect()}
     assert labels == {"a": "a", "b": "a", "c": "a", "d": "a", "x": "x", "y": "x"}
 
 
