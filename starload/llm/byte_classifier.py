@@ -30,7 +30,7 @@ EMBEDDING = 6
 FILTERS = 16
 SAMPLE_DOCS = 3000
 SAMPLE_TEXT_BYTES = 32_768
-EPOCHS = 10
+TRAINING_STEPS = 600
 BATCH_DOCS = 50
 THRESHOLD = 0.7
 
@@ -114,13 +114,14 @@ class ByteNetwork:
             "output": np.append(error @ pooled, error.sum()),
         }
 
-    def fit(self, texts: Texts, labels: np.ndarray, epochs: int = EPOCHS, rate: float = 0.01, seed: int = 2) -> None:
+    def fit(self, texts: Texts, labels: np.ndarray, steps: int = TRAINING_STEPS, rate: float = 0.01, seed: int = 2) -> None:
         """Adam over shuffled batches, with a falling learning rate."""
         draw, step = np.random.default_rng(seed), 0
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
-        total = epochs * -(-len(labels) // BATCH_DOCS)
-        for _ in range(epochs):
+        per_round = -(-len(labels) // BATCH_DOCS)
+        total = -(-steps // per_round) * per_round
+        while step < total:
             order = draw.permutation(len(labels))
             for rows in np.array_split(order, -(-len(order) // BATCH_DOCS)):
                 step += 1
@@ -133,17 +134,19 @@ class ByteNetwork:
                     self.weights[k] -= (size / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
 
 
-def train(labelled: DataFrame, text: str = "text", label: str = "label", key: str = "doc_id") -> ByteNetwork:
-    """Fit a network on the first ``SAMPLE_DOCS`` rows in the order of a hash of ``key``.
+def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "label") -> ByteNetwork:
+    """Fit a network on the texts of the first ``SAMPLE_DOCS`` labelled keys in the order of their hash.
 
-    Rows without text or label are left out, as are longer texts than
-    ``SAMPLE_TEXT_BYTES``. Without any rows the network is untrained.
+    Of these, empty texts, texts longer than ``SAMPLE_TEXT_BYTES`` and null
+    labels are left out. Without any rows the network is untrained.
     """
-    usable = labelled.where(F.octet_length(text).between(1, SAMPLE_TEXT_BYTES) & F.col(label).isNotNull())
-    chosen = usable.select(F.xxhash64(key).alias("place"), F.col(text).alias("text"), F.col(label).cast("double").alias("label"))
-    sample = chosen.orderBy("place", "text").limit(SAMPLE_DOCS).toArrow().combine_chunks()
+    chosen = labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label")).where("label is not null")
+    chosen = F.broadcast(chosen.orderBy(F.xxhash64("key"), "label").limit(SAMPLE_DOCS))
+    texts = docs.where(F.octet_length(text).between(1, SAMPLE_TEXT_BYTES)).select(F.col(key).alias("key"), F.col(text).alias("text"))
+    sample = texts.join(chosen, "key").toArrow().combine_chunks().sort_by([("key", "ascending"), ("text", "ascending")])
     network = ByteNetwork()
     if sample.num_rows:
+        sample = sample.combine_chunks()
         network.fit(read_texts(sample.column("text").chunk(0)), sample.column("label").to_numpy())
     return network
 
@@ -166,11 +169,10 @@ def score(docs: DataFrame, network: ByteNetwork, text: str = "text", into: str =
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document; a quarter of the ids is held out from training."""
-    docs = table(spark, folder, "documents").select(
-        "doc_id", "text", (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2).alias("held_out")
-    )
-    labels = table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    network = train(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    docs = table(spark, folder, "documents").select("doc_id", held_out.alias("held_out"), "text")
+    labels = table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    network = train(docs, labels)
     return score(docs, network).select(
         "doc_id", "held_out", "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )
