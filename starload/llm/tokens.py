@@ -111,6 +111,14 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(29))
 
 
+def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of the bytes of each range; equal bytes have equal hashes anywhere."""
+    power, inverse = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_letters()[data] * power[: len(data)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
+
+
 def find_words(texts: Texts, table: np.ndarray) -> Words:
     """All words of the texts in the sense of a byte table; no word spans two texts."""
     data = table[texts.data]
@@ -123,10 +131,7 @@ def find_words(texts: Texts, table: np.ndarray) -> Words:
     first[heads] = inside[heads]
     last[tails] = inside[tails]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    power, inverse = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_letters()[data] * power[: len(data)], out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * inverse[start] + (end - start).astype(np.uint64))
+    hashes = hash_ranges(data, start, end)
     return Words(hashes, np.searchsorted(texts.offsets, start, "right") - 1, start, end)
 
 
