@@ -56,12 +56,13 @@ def cut_spans(docs: DataFrame, spans: DataFrame, key: str, text: str = "text", i
 
     ``spans`` has the column ``doc``, like the column ``key`` of ``docs``, and an
     array ``ranges`` of (start, end) structs for each document that loses something.
+    A column named ``into`` is replaced.
     """
     import hashlib
 
     ranges = free_name(docs, "ranges")
     spans = spans.select(F.col("doc").alias("_doc"), F.col("ranges").alias(ranges))
-    columns = [F.col(f"`{c}`") for c in docs.columns if c != key]
+    columns = [F.col(f"`{c}`") for c in docs.columns if c != key and c.lower() != into.lower()]
     joined = docs.join(spans, F.col(key) == F.col("_doc"), "left").select(*columns, ranges)
     schema = T.StructType([*joined.schema.fields[:-1], T.StructField(into, REMOVED)])
     names = schema.names

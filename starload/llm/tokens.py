@@ -27,6 +27,7 @@ def byte_table(separators: str) -> np.ndarray:
     """
     table = np.arange(256, dtype=np.uint8)
     table[65:91] += 32
+    table[0] = 255  # in no UTF-8 text, so it can stand in for NUL
     table[[ord(c) for c in separators]] = 0
     return table
 
