@@ -1,9 +1,15 @@
 """Command line for the batch jobs (run with ``spark-submit`` or ``python -m starload.cli``).
 
     python -m starload.cli load-day <raw_root> <table_root> <YYYY-MM-DD>
-    python -m starload.cli extract <source_dir> <raw_root> <run time, ISO with zone>
+    python -m starload.cli extract <source> <raw_root> <run time, ISO with zone>
+    python -m starload.cli publish <table_root> <database>
+    python -m starload.cli old-versions <table_root> <versions to keep>
     python -m starload.cli stream-load <raw_root> <table_root> <checkpoint> [--once]
 
+The source of an extraction is a folder of Parquet exports, a ``jdbc:`` address,
+or an ``http(s)://`` address under which each entity's name gives its records.
+``old-versions`` lists the folders that nothing needs any more; it removes none.
+
 A missing or invalid day exits with status 1 before any Spark work starts.
 """
 
@@ -20,7 +26,7 @@ def main(argv: list[str] | None = None) -> int:
     args = list(sys.argv[1:] if argv is None else argv)
     logging.basicConfig(level=logging.INFO)
     log = logging.getLogger("starload")
-    if not args or args[0] not in {"load-day", "extract", "stream-load"}:
+    if not args or args[0] not in {"load-day", "extract", "stream-load", "publish", "old-versions"}:
         log.error("usage:%s", USAGE)
         return 1
     if args[0] == "load-day":
@@ -52,19 +58,34 @@ def main(argv: list[str] | None = None) -> int:
         query = start_incremental_load(spark, args[1], args[2], args[3], available_now="--once" in args[4:])
         query.awaitTermination()
         return 0
+    if args[0] in {"publish", "old-versions"}:
+        if len(args) < 3:
+            log.error("missing argument:%s", USAGE)
+            return 1
+        from starload.plans.load import STAR_TABLES, publish_star
+        from starload.session import build_session
+        from starload.sources.tables import superseded_versions
+
+        spark = build_session(f"starload-{args[0]}")
+        if args[0] == "publish":
+            publish_star(spark, args[1], args[2])
+            return 0
+        for name in STAR_TABLES:
+            for folder in superseded_versions(spark, f"{args[1].rstrip('/')}/{name}", int(args[2])):
+                print(folder)
+        return 0
     if len(args) < 4:
-        log.error("missing argument: extract needs <source_dir> <raw_root> <run time>")
+        log.error("missing argument: extract needs <source> <raw_root> <run time>")
         return 1
     run_at = dt.datetime.fromisoformat(args[3].replace("Z", "+00:00"))
     if run_at.tzinfo is None:
         log.error("the run time must carry a zone (UTC), e.g. 2026-12-30T22:30:00Z")
         return 1
-    from starload.plans.extract import extract_all
+    from starload.plans.extract import entity_reader, extract_all
     from starload.session import build_session
-    from starload.sources.operational import read_entity
 
     spark = build_session("starload-extract")
-    _, report = extract_all(spark, lambda e: read_entity(spark, args[1], e), args[2], run_at)
+    _, report = extract_all(spark, entity_reader(spark, args[1]), args[2], run_at)
     for row in report.collect():
         log.info("%s: %s, %s records in %s files", row["entity"], row["status"], row["records"], row["files"])
     return 0

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY_DECIMAL = "decimal(18,6)"
+# 18 digits before the point and 10 after it; sums may have 28 before it.
+MONEY_DECIMAL = "decimal(28,10)"
 
 
 def exact_sum(col: Column | str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Equi-join on ``keys`` where null matches null; the keys appear once, from the left."""
+    """Equi-join on ``keys`` where null matches null; the keys appear once, from the side that has the row."""
     keys = list(keys)
     if not keys:
         raise ValueError("null_safe_join needs at least one key")
@@ -18,4 +18,7 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     for k in keys:
         c = left[k].eqNullSafe(renamed[f"__r_{k}"])
         cond = c if cond is None else cond & c
-    return left.join(renamed, cond, how).drop(*[f"__r_{k}" for k in keys])
+    joined = left.join(renamed, cond, how)
+    if how.replace("_", "").lower() in {"full", "outer", "fullouter", "right", "rightouter"}:
+        joined = joined.withColumns({k: F.coalesce(k, f"__r_{k}") for k in keys})
+    return joined.drop(*[f"__r_{k}" for k in keys])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starload.operators.components import connected_components
 from starload.plans.common import lines_with_known_order
+from starload.session import materialize
 from starload.sources.operational import read_source_table
 
 
@@ -55,14 +56,16 @@ def frequent_itemsets_df(order_details: DataFrame, order_headers: DataFrame, min
     from pyspark.ml.fpm import FPGrowth
 
     items = basket_items(order_details, order_headers)
-    baskets = items.groupBy("order_id").agg(F.collect_list("product_id").alias("items"))
-    n = baskets.count()
-    if n == 0:
+    baskets = materialize(items.groupBy("order_id").agg(F.collect_list("product_id").alias("items")))
+    # Orders whose lines all lack a product are baskets too, though empty ones.
+    n = lines_with_known_order(order_details, order_headers).select("order_id").distinct().count()
+    if baskets.isEmpty():
         return items.sparkSession.createDataFrame([], "items array<string>, size int, orders bigint")
     min_count = math.ceil(min_share * n - 1e-9)
-    # FP-growth keeps sets with count >= ceil(minSupport * n); half a basket
+    # FP-growth keeps sets with count >= ceil(minSupport * baskets); half a basket
     # below min_count makes that threshold exactly min_count.
-    model = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n, minConfidence=1.0).fit(baskets)
+    support = min(1.0, (min_count - 0.5) / baskets.count())
+    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=1.0).fit(baskets)
     sets = model.freqItemsets
     return sets.select(
         F.array_sort("items").alias("items"), F.size("items").cast("int").alias("size"), F.col("freq").cast("bigint").alias("orders")

@@ -44,9 +44,10 @@ from starload.sources.landing import (
     parse_envelopes,
     read_bodies_matching,
     run_patterns,
+    typed_field,
 )
 from starload.sources.operational import ENTITIES
-from starload.sources.tables import read_table, write_table
+from starload.sources.tables import current_version, read_table, version_path, write_table
 
 DIMENSIONS = [
     ("dim_product", "product_id"),
@@ -54,11 +55,16 @@ DIMENSIONS = [
     ("dim_order_profile", "profile_key"),
     ("dim_customer", "customer_id"),
 ]
+SURROGATE_KEYS = [
+    ("dim_location", "location_key", retail.LOCATION_ATTRS),
+    ("dim_order_profile", "profile_key", retail.PROFILE_ATTRS),
+]
+PUBLISHED_TABLES = ["dim_customer", "dim_product", "dim_location", "dim_order_profile", "fact_orders"]
 STAR_TABLES = ["dim_customer", "dim_product", "dim_location", "dim_order_profile", "fact_orders", "fact_quarantine"]
 
 
-def _work_folder(spark: SparkSession, table_root: str, work_root: str | None) -> str:
-    base = work_root or checkpoint_root(spark) or f"{table_root.rstrip('/')}/_work"
+def _work_folder(spark: SparkSession, work_root: str | None) -> str:
+    base = work_root or checkpoint_root(spark)
     return f"{base.rstrip('/')}/starload-load-{uuid.uuid4().hex[:12]}"
 
 
@@ -109,10 +115,7 @@ def _stage_entity(spark: SparkSession, entity: str, patterns: list[str], work: s
         "location",
         "__problem",
         "__is_record",
-        *[
-            F.variant_get(F.try_element_at(F.col("__fields"), F.lit(f.name)), "$", f.dataType.simpleString()).alias(f.name)
-            for f in schema.fields
-        ],
+        *[typed_field(F.col("__fields"), f) for f in schema.fields],
     )
     path = f"{work}/stage/{entity}"
     typed.write.mode("errorifexists").parquet(path)
@@ -131,7 +134,9 @@ def stage_snapshot(
     pattern. The entities are staged concurrently.
     """
     runs = chosen_runs(list_raw_files(spark, raw_root, day))
-    by_entity = {r["entity"]: run_patterns(raw_root, r) for r in runs}
+    by_entity: dict[str, list[str]] = {}
+    for r in runs:  # a run may have files in both layouts
+        by_entity.setdefault(r["entity"], []).extend(run_patterns(raw_root, r))
     missing = [e for e in entities if e not in by_entity]
     present = [e for e in entities if e in by_entity]
     done = _in_parallel({e: (lambda e=e: _stage_entity(spark, e, by_entity[e], work)) for e in present})
@@ -178,6 +183,17 @@ def split_fact(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, quarantined
 
 
+def check_keys(spark: SparkSession, star: dict[str, DataFrame], root: str, base: dict | None = None) -> None:
+    """Refuse members whose surrogate key another member has, among the new ones and those already stored."""
+    for name, key, attrs in SURROGATE_KEYS:
+        members = star[name].select(key, *attrs)
+        stored = _target(spark, f"{root}/{name}", base, name)
+        members = members if stored is None else members.unionByName(stored.select(key, *attrs))
+        shared = members.distinct().groupBy(key).count().where("count > 1").limit(5).collect()
+        if shared:
+            raise ValueError(f"{name}: different members share a key: " + ", ".join(str(r[key]) for r in shared))
+
+
 def load_entities(
     spark: SparkSession,
     entities: dict[str, DataFrame],
@@ -194,9 +210,10 @@ def load_entities(
     """
     root = table_root.rstrip("/")
     own_work = work is None
-    work = work or _work_folder(spark, table_root, None)
+    work = work or _work_folder(spark, None)
     try:
         star = retail.build_star(entities)
+        check_keys(spark, star, root, base)
         # The four dimensions are independent; all are written before the fact.
         _in_parallel(
             {
@@ -232,7 +249,7 @@ def load_day(
     ``load_entities`` for ``base``.
     """
     day = day if isinstance(day, dt.date) else parse_day(day)
-    work = _work_folder(spark, table_root, work_root)
+    work = _work_folder(spark, work_root)
     try:
         staged = stage_snapshot(spark, raw_root, day, work)
         result = load_entities(spark, read_staged(spark, staged), table_root, work=work, base=base)
@@ -264,8 +281,6 @@ def read_star(spark: SparkSession, table_root: str) -> dict[str, DataFrame]:
 
 
 def current_versions(spark: SparkSession, table_root: str) -> dict[str, int | None]:
-    from starload.sources.tables import current_version
-
     return {t: current_version(spark, f"{table_root.rstrip('/')}/{t}") for t in STAR_TABLES}
 
 
@@ -300,3 +315,19 @@ def same_tables(spark: SparkSession, root_a: str, root_b: str) -> DataFrame:
         same = a is not None and b is not None and changed_rows(a, b.select(*a.columns)) == 0
         rows.append((t, a.count() if a is not None else 0, same))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, same_as_clean boolean")
+
+
+def publish_star(spark: SparkSession, table_root: str, database: str = "star") -> None:
+    """Show the star's current tables under fixed names in a database of the session's catalog.
+
+    The names are permanent views, so with a shared catalog every session has
+    them. Each view is switched to the new version in one step; after a load
+    that failed the names still show what was published before.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    for name in PUBLISHED_TABLES:
+        path = f"{table_root.rstrip('/')}/{name}"
+        version = current_version(spark, path)
+        if version is not None:
+            source = version_path(path, version).replace("`", "``")
+            spark.sql(f"CREATE OR REPLACE VIEW `{database}`.`{name}` AS SELECT * FROM parquet.`{source}`")

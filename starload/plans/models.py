@@ -90,6 +90,7 @@ def customer_kmeans_segments_df(order_details: DataFrame, order_headers: DataFra
         F.log1p(F.col("frequency").cast("double")).alias("__f"),
         F.log1p(F.greatest(F.coalesce(F.col("monetary"), F.lit(0.0)), F.lit(0.0))).alias("__m"),
     )
+    feats = materialize(feats)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=["__r", "__f", "__m"], outputCol="__raw"),
@@ -147,7 +148,7 @@ def order_features(order_details: DataFrame, order_headers: DataFrame, shipping:
         F.coalesce("lines", F.lit(0)).cast("double").alias("lines"),
         F.log1p(F.greatest(F.coalesce("sales", F.lit(0.0)), F.lit(0.0))).alias("log_sales"),
         F.coalesce("profit", F.lit(0.0)).alias("profit"),
-        F.coalesce(F.col("profit") / F.col("sales"), F.lit(0.0)).alias("margin"),
+        F.coalesce(F.try_divide("profit", "sales"), F.lit(0.0)).alias("margin"),
         F.coalesce("avg_discount", F.lit(0.0)).alias("avg_discount"),
         F.coalesce("max_discount", F.lit(0.0)).alias("max_discount"),
         F.coalesce("quantity", F.lit(0)).cast("double").alias("quantity"),
@@ -172,12 +173,13 @@ def return_prediction_df(
     feats = order_features(order_details, order_headers, shipping)
     ret = returned.select("order_id").where(F.col("order_id").isNotNull()).distinct().withColumn("__r", F.lit(1))
     data = feats.join(ret, "order_id", "left").withColumn("label", F.coalesce(F.col("__r"), F.lit(0)).cast("int"))
+    data = materialize(data)
     train = data.where(F.col("order_date") < F.lit(split_day))
     score = data.where((F.col("order_date") >= F.lit(split_day)) & (F.col("order_date") < F.lit(dt.date(split_day.year + 1, 1, 1))))
     cats = ["order_priority", "market", "ship_mode", "region"]
     nums = ["shipments", "shipping_cost", "lead_days", "lines", "log_sales", "profit", "margin", "avg_discount",
             "max_discount", "quantity", "products", "month", "weekday"]
-    stages = [StringIndexer(inputCol=c, outputCol=f"{c}__i", handleInvalid="keep") for c in cats]
+    stages = [StringIndexer(inputCols=cats, outputCols=[f"{c}__i" for c in cats], handleInvalid="keep")]
     stages.append(OneHotEncoder(inputCols=[f"{c}__i" for c in cats], outputCols=[f"{c}__v" for c in cats]))
     stages.append(VectorAssembler(inputCols=[f"{c}__v" for c in cats] + nums, outputCol="features"))
     stages.append(GBTClassifier(labelCol="label", featuresCol="features", maxIter=40, maxDepth=4, seed=5))
@@ -228,27 +230,43 @@ def sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- recommendations
 def product_recommendations_df(
-    order_details: DataFrame, order_headers: DataFrame, per_customer: int = 5, min_orders: int = 2
+    order_details: DataFrame, order_headers: DataFrame, per_customer: int = 5, neighbours: int = 20
 ) -> DataFrame:
-    """Item-to-item co-purchase recommendations: products often bought with a customer's products.
-
-    Scores sum, over the customer's products, the number of orders in which
-    each other product was bought together with it; products the customer
-    already bought are excluded; the five best (ties by product id) are kept.
+    """For each customer the products bought most often together with theirs, then best-sellers.
+
+    Every product brings the ``neighbours`` products that most orders hold
+    together with it. A candidate's score is the sum of these orders over the
+    customer's products. Best-sellers, by number of customers, follow with score
+    0: of the first owned + ``per_customer`` of them enough are new to the
+    customer, so everyone gets ``per_customer`` products where so many are left.
+    The candidates grow with the purchases, not with customers times products.
     """
     heads = order_headers.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id").distinct()
     items = basket_items(order_details, order_headers)
-    owned = items.join(heads, "order_id").select("customer_id", "product_id").distinct()
-    pairs = product_pair_counts_df(order_details, order_headers, min_orders)
+    owned = materialize(items.join(heads, "order_id").select("customer_id", "product_id").distinct())
+    pairs = product_pair_counts_df(order_details, order_headers, 1)
     both = pairs.select(F.col("product_a").alias("product_id"), F.col("product_b").alias("other"), "orders").unionByName(
         pairs.select(F.col("product_b").alias("product_id"), F.col("product_a").alias("other"), "orders")
     )
-    cand = owned.join(both, "product_id").groupBy("customer_id", F.col("other").alias("product_id")).agg(
-        F.sum("orders").alias("score")
+    nearest = Window.partitionBy("product_id").orderBy(F.col("orders").desc(), "other")
+    both = both.withColumn("nth", F.row_number().over(nearest)).where(F.col("nth") <= neighbours)
+    together = owned.join(both, "product_id").select("customer_id", F.col("other").alias("product_id"), F.col("orders").alias("score"))
+
+    customers = owned.groupBy("customer_id").agg(F.count(F.lit(1)).alias("owned"))
+    longest = (customers.agg(F.max("owned")).first()[0] or 0) + per_customer
+    sellers = owned.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
+    sellers = sellers.orderBy(F.col("buyers").desc(), "product_id").limit(longest)
+    sellers = sellers.withColumn("place", F.row_number().over(Window.orderBy(F.col("buyers").desc(), "product_id")))
+    popular = customers.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("owned") + per_customer)).alias("place"))
+    popular = popular.join(sellers.select("place", "product_id"), "place")
+
+    cand = together.unionByName(popular.select("customer_id", "product_id", "place"), allowMissingColumns=True)
+    cand = cand.groupBy("customer_id", "product_id").agg(
+        F.coalesce(F.sum("score"), F.lit(0)).alias("score"), F.min("place").alias("place")
     )
     cand = cand.join(owned, ["customer_id", "product_id"], "left_anti")
-    w = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("product_id"))
-    ranked = cand.withColumn("rank", F.row_number().over(w).cast("int"))
+    best = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("place").asc_nulls_last(), "product_id")
+    ranked = cand.withColumn("rank", F.row_number().over(best).cast("int"))
     return ranked.where(F.col("rank") <= per_customer).select("customer_id", "rank", "product_id", F.col("score").cast("bigint"))
 
 

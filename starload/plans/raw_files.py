@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.json import json_kind
 from starload.operators.envelopes import from_envelopes, to_envelopes
+from starload.session import shared_work_dir
 from starload.sources.landing import (
     describe_paths,
     infer_schema,
@@ -66,9 +67,20 @@ def valid_records(landed: DataFrame, keep: list[str]) -> DataFrame:
     return parsed.where(F.col("problem").isNull()).select(*keep, F.explode("data").alias("record"))
 
 
-def raw_file_validation(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Landed files that are not valid envelopes, with the reason (the quarantine list)."""
-    return split_valid(read_landed(spark, source_dir))[1]
+def quarantine_files(landed: DataFrame, root: str) -> DataFrame:
+    """Write the valid files unchanged to ``<root>/valid`` and the list of the others to ``<root>/quarantine``.
+
+    Returns the list as written. Loads that read ``valid`` see only good files.
+    """
+    valid, bad = split_valid(landed)
+    valid.write.mode("errorifexists").parquet(f"{root}/valid")
+    bad.write.mode("errorifexists").parquet(f"{root}/quarantine")
+    return landed.sparkSession.read.schema(bad.schema).parquet(f"{root}/quarantine")
+
+
+def raw_file_validation(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Set apart the landed files that are not valid envelopes; the quarantine list with the reasons."""
+    return quarantine_files(read_landed(spark, source_dir), root or shared_work_dir(spark, "validation"))
 
 
 def envelope_unwrap_df(spark: SparkSession, landed: DataFrame, entity: str) -> DataFrame:

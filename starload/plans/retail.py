@@ -125,13 +125,6 @@ def build_location_dim(shipping: DataFrame) -> DataFrame:
     return surrogate_dimension(shipping, LOCATION_ATTRS, "location_key")
 
 
-def shipped_orders(orders: DataFrame, shipping: DataFrame) -> DataFrame:
-    """Distinct order rows joined to distinct shipping rows on order_id (inner)."""
-    return orders.select(*ORDER_COLUMNS).distinct().join(
-        shipping.select(*SHIPPING_COLUMNS).distinct(), "order_id", "inner"
-    )
-
-
 def build_order_profile_dim(orders: DataFrame, shipping: DataFrame) -> DataFrame:
     """Observed (order_priority, market, ship_mode) of shipped orders, with ``profile_key``."""
     pairs = orders.select("order_id", "order_priority", "market").join(
@@ -197,8 +190,8 @@ STAR_SALES_SUMMARY_SPARK_SQL = """
 SELECT l.country, p.order_priority,
        count(*) AS order_lines,
        sum(CASE WHEN f.returned = 1 THEN 1 ELSE 0 END) AS returned_lines,
-       CAST(sum(CAST(f.sales AS DECIMAL(18,6))) AS DOUBLE) AS sales,
-       CAST(sum(CAST(f.profit AS DECIMAL(18,6))) AS DOUBLE) AS profit
+       CAST(sum(CAST(f.sales AS DECIMAL(28,10))) AS DOUBLE) AS sales,
+       CAST(sum(CAST(f.profit AS DECIMAL(28,10))) AS DOUBLE) AS profit
 FROM fact_orders f
 JOIN dim_location l ON f.location_key = l.location_key
 JOIN dim_order_profile p ON f.profile_key = p.profile_key

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starload.functions.money import exact_sum
+from starload.functions.money import MONEY_DECIMAL, exact_sum
 from starload.operators.joins import null_safe_join
-from starload.operators.ranking import count_larger, count_smaller
+from starload.operators.ranking import value_counts_with_offsets
 from starload.plans.common import (
     SOURCE_AS_OF,
     lines_joined_to_headers,
@@ -53,8 +53,8 @@ WITH l AS (SELECT DISTINCT * FROM order_details),
 SELECT CAST(date_trunc('month', h.order_date) AS DATE) AS month, h.market,
        count(*) AS lines, count(DISTINCT l.order_id) AS orders,
        CAST(sum(l.quantity) AS BIGINT) AS quantity,
-       CAST(sum(CAST(l.sales AS DECIMAL(18,6))) AS DOUBLE) AS sales,
-       CAST(sum(CAST(l.profit AS DECIMAL(18,6))) AS DOUBLE) AS profit
+       CAST(sum(CAST(l.sales AS DECIMAL(28,10))) AS DOUBLE) AS sales,
+       CAST(sum(CAST(l.profit AS DECIMAL(28,10))) AS DOUBLE) AS profit
 FROM l JOIN h ON l.order_id = h.order_id
 GROUP BY 1, 2
 """
@@ -88,7 +88,7 @@ WITH l AS (SELECT DISTINCT * FROM order_details
      p AS (SELECT product_id, min(category) AS category, min(product_name) AS product_name
            FROM products WHERE product_id IS NOT NULL GROUP BY product_id),
      pp AS (SELECT l.product_id, p.category, p.product_name,
-                   CAST(sum(CAST(l.profit AS DECIMAL(18,6))) AS DOUBLE) AS profit, count(*) AS lines
+                   CAST(sum(CAST(l.profit AS DECIMAL(28,10))) AS DOUBLE) AS profit, count(*) AS lines
             FROM l JOIN p ON l.product_id = p.product_id
             GROUP BY l.product_id, p.category, p.product_name),
      r AS (SELECT *, CAST(row_number() OVER (PARTITION BY category
@@ -186,8 +186,8 @@ CUSTOMER_LIFETIME_VALUE_SQL = """
 WITH l AS (SELECT DISTINCT * FROM order_details),
      h AS (SELECT DISTINCT * FROM order_headers WHERE order_id IS NOT NULL)
 SELECT h.customer_id, count(DISTINCT l.order_id) AS orders, count(*) AS lines,
-       CAST(sum(CAST(l.sales AS DECIMAL(18,6))) AS DOUBLE) AS sales,
-       CAST(sum(CAST(l.profit AS DECIMAL(18,6))) AS DOUBLE) AS profit,
+       CAST(sum(CAST(l.sales AS DECIMAL(28,10))) AS DOUBLE) AS sales,
+       CAST(sum(CAST(l.profit AS DECIMAL(28,10))) AS DOUBLE) AS profit,
        min(h.order_date) AS first_order_date, max(h.order_date) AS last_order_date
 FROM l JOIN h ON l.order_id = h.order_id
 WHERE h.customer_id IS NOT NULL
@@ -195,6 +195,21 @@ GROUP BY h.customer_id
 """
 
 
+def rfm_scores(customers: DataFrame, group: list[str] | None = None) -> DataFrame:
+    """Add ``r_score``, ``f_score`` and ``m_score`` from 1 to 5, among all customers of a group.
+
+    Each score comes from the number of customers that do worse, counted on
+    ``customers`` itself, so it should be a stored table. Equal values have equal scores.
+    """
+    group, scored = group or [], customers
+    for value, score in (("recency_days", "r_score"), ("frequency", "f_score"), ("monetary", "m_score")):
+        counts = value_counts_with_offsets(customers, group, value)
+        worse = F.col("group_rows") - F.col("smaller") - F.col("cnt") if value == "recency_days" else F.col("smaller")
+        fifth = (F.lit(1) + F.floor(F.lit(5) * worse / F.col("group_rows"))).cast("int")
+        scored = null_safe_join(scored, counts.select(*group, value, fifth.alias(score)), [*group, value], "left")
+    return scored
+
+
 def customer_rfm_segments_df(order_details: DataFrame, order_headers: DataFrame, as_of: str = SOURCE_AS_OF) -> DataFrame:
     j = lines_joined_to_headers(order_details, order_headers).where(F.col("customer_id").isNotNull())
     per = materialize(
@@ -205,20 +220,8 @@ def customer_rfm_segments_df(order_details: DataFrame, order_headers: DataFrame,
         )
     )
 
-    def score(k: str, n: str = "group_rows") -> F.Column:
-        return (F.lit(1) + F.floor(F.lit(5) * F.col(k) / F.col(n))).cast("int")
-
-    per = count_larger(per, [], "recency_days", "__k_r").withColumnRenamed("group_rows", "__n1")
-    per = count_smaller(per, [], "frequency", "__k_f").withColumnRenamed("group_rows", "__n2")
-    per = count_smaller(per, [], "monetary", "__k_m").withColumnRenamed("group_rows", "__n3")
-    return per.select(
-        "customer_id",
-        "recency_days",
-        "frequency",
-        "monetary",
-        score("__k_r", "__n1").alias("r_score"),
-        score("__k_f", "__n2").alias("f_score"),
-        score("__k_m", "__n3").alias("m_score"),
+    return rfm_scores(per).select(
+        "customer_id", "recency_days", "frequency", "monetary", "r_score", "f_score", "m_score"
     )
 
 
@@ -233,7 +236,7 @@ WITH l AS (SELECT DISTINCT * FROM order_details),
      c AS (SELECT h.customer_id,
                   CAST(DATE '2026-12-30' - max(h.order_date) AS INTEGER) AS recency_days,
                   count(DISTINCT l.order_id) AS frequency,
-                  CAST(sum(CAST(l.sales AS DECIMAL(18,6))) AS DOUBLE) AS monetary
+                  CAST(sum(CAST(l.sales AS DECIMAL(28,10))) AS DOUBLE) AS monetary
            FROM l JOIN h ON l.order_id = h.order_id
            WHERE h.customer_id IS NOT NULL GROUP BY h.customer_id),
      n AS (SELECT count(*) AS n FROM c)
@@ -342,8 +345,8 @@ LOSS_MAKING_ORDERS_SQL = """
 WITH l AS (SELECT DISTINCT * FROM order_details),
      h AS (SELECT DISTINCT * FROM order_headers WHERE order_id IS NOT NULL),
      o AS (SELECT h.order_id, h.customer_id, h.order_date, count(*) AS lines,
-                  CAST(sum(CAST(l.sales AS DECIMAL(18,6))) AS DOUBLE) AS sales,
-                  CAST(sum(CAST(l.profit AS DECIMAL(18,6))) AS DOUBLE) AS profit
+                  CAST(sum(CAST(l.sales AS DECIMAL(28,10))) AS DOUBLE) AS sales,
+                  CAST(sum(CAST(l.profit AS DECIMAL(28,10))) AS DOUBLE) AS profit
            FROM l JOIN h ON l.order_id = h.order_id
            GROUP BY h.order_id, h.customer_id, h.order_date, h.order_priority, h.market)
 SELECT order_id, customer_id, order_date, lines, sales, profit FROM o WHERE profit < 0
@@ -394,12 +397,12 @@ def discount_profit_bands(spark: SparkSession, source_dir: str) -> DataFrame:
 DISCOUNT_PROFIT_BANDS_SQL = """
 WITH l AS (SELECT DISTINCT * FROM order_details)
 SELECT discount, count(*) AS lines,
-       CAST(sum(CAST(sales AS DECIMAL(18,6))) AS DOUBLE) AS sales,
-       CAST(sum(CAST(profit AS DECIMAL(18,6))) AS DOUBLE) AS profit,
+       CAST(sum(CAST(sales AS DECIMAL(28,10))) AS DOUBLE) AS sales,
+       CAST(sum(CAST(profit AS DECIMAL(28,10))) AS DOUBLE) AS profit,
        count(*) FILTER (WHERE profit < 0) AS loss_lines,
-       CASE WHEN sum(CAST(sales AS DECIMAL(18,6))) FILTER (WHERE profit IS NOT NULL) <> 0
-            THEN CAST(sum(CAST(profit AS DECIMAL(18,6))) AS DOUBLE)
-                 / CAST(sum(CAST(sales AS DECIMAL(18,6))) FILTER (WHERE profit IS NOT NULL) AS DOUBLE) END AS margin
+       CASE WHEN sum(CAST(sales AS DECIMAL(28,10))) FILTER (WHERE profit IS NOT NULL) <> 0
+            THEN CAST(sum(CAST(profit AS DECIMAL(28,10))) AS DOUBLE)
+                 / CAST(sum(CAST(sales AS DECIMAL(28,10))) FILTER (WHERE profit IS NOT NULL) AS DOUBLE) END AS margin
 FROM l GROUP BY discount
 """
 
@@ -442,7 +445,7 @@ FROM j GROUP BY ship_mode
 def running_sales_by_market_df(order_details: DataFrame, order_headers: DataFrame) -> DataFrame:
     j = lines_joined_to_headers(order_details, order_headers)
     monthly = j.groupBy("market", month_start("order_date").alias("month")).agg(
-        F.sum(F.col("sales").cast("decimal(18,6)")).alias("__sales")
+        F.sum(F.col("sales").cast(MONEY_DECIMAL)).alias("__sales")
     )
     w = Window.partitionBy("market").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     return monthly.select(
@@ -462,7 +465,7 @@ RUNNING_SALES_BY_MARKET_SQL = """
 WITH l AS (SELECT DISTINCT * FROM order_details),
      h AS (SELECT DISTINCT * FROM order_headers WHERE order_id IS NOT NULL),
      m AS (SELECT h.market, CAST(date_trunc('month', h.order_date) AS DATE) AS month,
-                  sum(CAST(l.sales AS DECIMAL(18,6))) AS s
+                  sum(CAST(l.sales AS DECIMAL(28,10))) AS s
            FROM l JOIN h ON l.order_id = h.order_id GROUP BY 1, 2)
 SELECT market, month, CAST(s AS DOUBLE) AS sales,
        CAST(sum(s) OVER (PARTITION BY market ORDER BY month
@@ -502,8 +505,8 @@ WITH l AS (SELECT DISTINCT * FROM order_details),
 SELECT market, category, order_priority,
        CAST(grouping(market, category, order_priority) AS INTEGER) AS level,
        count(*) AS lines,
-       CAST(sum(CAST(sales AS DECIMAL(18,6))) AS DOUBLE) AS sales,
-       CAST(sum(CAST(profit AS DECIMAL(18,6))) AS DOUBLE) AS profit
+       CAST(sum(CAST(sales AS DECIMAL(28,10))) AS DOUBLE) AS sales,
+       CAST(sum(CAST(profit AS DECIMAL(28,10))) AS DOUBLE) AS profit
 FROM j GROUP BY CUBE (market, category, order_priority)
 """
 
@@ -513,7 +516,7 @@ def yoy_growth_by_category_df(order_details: DataFrame, order_headers: DataFrame
     cats = product_attributes(products).select("product_id", "category")
     j = j.join(cats, "product_id", "inner")
     yearly = j.groupBy("category", F.year("order_date").alias("year")).agg(
-        F.sum(F.col("sales").cast("decimal(18,6)")).alias("__s")
+        F.sum(F.col("sales").cast(MONEY_DECIMAL)).alias("__s")
     )
     prev = yearly.select(
         F.col("category"), (F.col("year") + 1).alias("year"), F.col("__s").alias("__p")
@@ -539,7 +542,7 @@ WITH l AS (SELECT DISTINCT * FROM order_details),
      p AS (SELECT product_id, min(category) AS category FROM products
            WHERE product_id IS NOT NULL GROUP BY product_id),
      y AS (SELECT p.category, CAST(year(h.order_date) AS INTEGER) AS year,
-                  sum(CAST(l.sales AS DECIMAL(18,6))) AS s
+                  sum(CAST(l.sales AS DECIMAL(28,10))) AS s
            FROM l JOIN h ON l.order_id = h.order_id JOIN p ON l.product_id = p.product_id
            GROUP BY 1, 2)
 SELECT a.category, a.year, CAST(a.s AS DOUBLE) AS sales, CAST(b.s AS DOUBLE) AS prev_sales,
@@ -576,8 +579,8 @@ def shipping_cost_by_region(spark: SparkSession, source_dir: str) -> DataFrame:
 
 SHIPPING_COST_BY_REGION_SQL = """
 SELECT region, ship_mode, count(*) AS shipments, count(DISTINCT order_id) AS orders,
-       CAST(sum(CAST(shipping_cost AS DECIMAL(18,6))) AS DOUBLE) AS shipping_cost,
-       CAST(sum(CAST(shipping_cost AS DECIMAL(18,6))) AS DOUBLE) / count(shipping_cost) AS avg_cost
+       CAST(sum(CAST(shipping_cost AS DECIMAL(28,10))) AS DOUBLE) AS shipping_cost,
+       CAST(sum(CAST(shipping_cost AS DECIMAL(28,10))) AS DOUBLE) / count(shipping_cost) AS avg_cost
 FROM (SELECT DISTINCT * FROM shipping)
 WHERE order_id IS NOT NULL AND order_id IN (SELECT order_id FROM order_headers WHERE order_id IS NOT NULL)
 GROUP BY region, ship_mode
@@ -618,8 +621,8 @@ WITH l AS (SELECT DISTINCT * FROM order_details),
            WHERE customer_id IS NOT NULL GROUP BY customer_id)
 SELECT c.segment, count(DISTINCT h.customer_id) AS customers, count(DISTINCT l.order_id) AS orders,
        count(*) AS lines,
-       CAST(sum(CAST(l.sales AS DECIMAL(18,6))) AS DOUBLE) AS sales,
-       CAST(sum(CAST(l.profit AS DECIMAL(18,6))) AS DOUBLE) AS profit
+       CAST(sum(CAST(l.sales AS DECIMAL(28,10))) AS DOUBLE) AS sales,
+       CAST(sum(CAST(l.profit AS DECIMAL(28,10))) AS DOUBLE) AS profit
 FROM l JOIN h ON l.order_id = h.order_id LEFT JOIN c ON h.customer_id = c.customer_id
 GROUP BY c.segment
 """

@@ -95,7 +95,7 @@ def surrogate_key_df(source_shipping: DataFrame, landed_shipping: DataFrame) ->
     lnd = landed_shipping.select(*attrs).distinct().withColumn("in_landing", F.lit(True))
     both = null_safe_join(src, lnd, attrs, "full")
     both = both.select(
-        *[F.coalesce(F.col(a), F.col(f"__r_{a}")).alias(a) if f"__r_{a}" in both.columns else F.col(a) for a in attrs],
+        *attrs,
         F.coalesce(F.col("in_source"), F.lit(False)).alias("in_source"),
         F.coalesce(F.col("in_landing"), F.lit(False)).alias("in_landing"),
     )

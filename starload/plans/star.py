@@ -108,8 +108,8 @@ WITH l AS (SELECT DISTINCT * FROM order_details),
      r AS (SELECT DISTINCT order_id FROM returned WHERE order_id IS NOT NULL)
 SELECT s.country, h.order_priority, count(*) AS order_lines,
        count(r.order_id) AS returned_lines,
-       CAST(sum(CAST(l.sales AS DECIMAL(18,6))) AS DOUBLE) AS sales,
-       CAST(sum(CAST(l.profit AS DECIMAL(18,6))) AS DOUBLE) AS profit
+       CAST(sum(CAST(l.sales AS DECIMAL(28,10))) AS DOUBLE) AS sales,
+       CAST(sum(CAST(l.profit AS DECIMAL(28,10))) AS DOUBLE) AS profit
 FROM l JOIN s ON l.order_id = s.order_id JOIN h ON l.order_id = h.order_id
 LEFT JOIN r ON l.order_id = r.order_id
 GROUP BY s.country, h.order_priority

@@ -28,39 +28,7 @@ def list_dir_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
-def mkdirs(spark: SparkSession, path: str) -> None:
-    fs, p = _fs_path(spark, path)
-    fs.mkdirs(p)
-
-
 def delete_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (never a caller's path)."""
     fs, p = _fs_path(spark, path)
     fs.delete(p, True)
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a marker), replacing it if present."""
-    fs, p = _fs_path(spark, path)
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p = _fs_path(spark, path)
-    if not fs.exists(p):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(p)
-    try:
-        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
-
-
-def qualified(spark: SparkSession, path: str) -> str:
-    fs, p = _fs_path(spark, path)
-    return str(fs.makeQualified(p))

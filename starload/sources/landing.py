@@ -22,14 +22,16 @@ from pyspark.sql.types import (
     BooleanType,
     DataType,
     DoubleType,
+    IntegralType,
     LongType,
     StringType,
     StructField,
     StructType,
 )
 
-from starload.functions.json import envelope_problem, envelope_problem_of
+from starload.functions.json import envelope_problem_of
 from starload.functions.names import normalized_name_expr
+from starload.session import stored
 
 RAW_FOLDER = "raw_data"
 _RELATIVE = r"(raw_data/[^/]+/year=[0-9]{4}/month=[0-9]{2}/day=[0-9]{2}/.*)$"
@@ -130,7 +132,7 @@ def run_patterns(root: str, run) -> list[str]:
     folder = day_folder(_GLOB_CHARS.sub(r"\\\1", root), run["entity"], run["snapshot_day"])
     if run["in_run_folder"]:
         return [f"{folder}/run={run['snapshot_time']}"]
-    return [f"{folder}/{run['entity']}_{run['snapshot_time']}_*"]
+    return [f"{folder}/{run['entity']}_{run['snapshot_time']}*"]
 
 
 def read_bodies_matching(spark: SparkSession, patterns: list[str]) -> DataFrame:
@@ -168,11 +170,6 @@ def read_bodies(spark: SparkSession, locations: list[str]) -> DataFrame:
     return raw.select(F.col("path").alias("location"), F.col("content").cast("string").alias("body"))
 
 
-def with_problems(bodies: DataFrame, body_col: str = "body") -> DataFrame:
-    """Add ``problem``: null for a valid envelope, else why it is not one."""
-    return bodies.withColumn("problem", envelope_problem(F.col(body_col)))
-
-
 def envelope_records(bodies: DataFrame, body_col: str = "body", keep: list[str] | None = None) -> DataFrame:
     """One row per element of each envelope's data array, as a VARIANT ``record``.
 
@@ -240,6 +237,17 @@ def infer_schema(spark: SparkSession, bodies: DataFrame, body_col: str = "body")
     return StructType([StructField(n, _type_for(kinds[n])) for n in names])
 
 
+def typed_field(fields: Column, field: StructField) -> Column:
+    """A record's value for ``field`` in its type; a value that would lose something fails the job."""
+    value = F.try_element_at(fields, F.lit(field.name))
+    typed = F.variant_get(value, "$", field.dataType.simpleString())
+    if isinstance(field.dataType, IntegralType):
+        number = F.variant_get(value, "$", "double")
+        message = F.concat(F.lit(f"{field.name} is not a whole number: "), number.cast("string"))
+        typed = F.when(number != F.floor(number), F.raise_error(message)).otherwise(typed)
+    return typed.alias(field.name)
+
+
 def typed_columns(records: DataFrame, schema: StructType, keep: list[str] | None = None) -> DataFrame:
     """Project VARIANT records onto a schema in normalised names.
 
@@ -249,10 +257,7 @@ def typed_columns(records: DataFrame, schema: StructType, keep: list[str] | None
     """
     keep = keep or []
     m = normalized_fields(F.col("record"))
-    cols = [
-        F.variant_get(F.try_element_at(F.col("__fields"), F.lit(f.name)), "$", f.dataType.simpleString()).alias(f.name)
-        for f in schema.fields
-    ]
+    cols = [typed_field(F.col("__fields"), f) for f in schema.fields]
     return records.select(*keep, m.alias("__fields")).select(*keep, *cols)
 
 
@@ -276,7 +281,8 @@ def write_snapshot(df: DataFrame, root: str, entity: str, run_at: dt.datetime, m
 
     spark = df.sparkSession
     folder = run_folder(root, entity, run_at)
-    envelopes = to_envelopes(df, max_records)
+    # Stored first: a repeated task of the source may return its rows in another order.
+    envelopes = to_envelopes(stored(df, "extract"), max_records)
     envelopes.select("envelope", "records", "body").write.mode("errorifexists").partitionBy("envelope", "records").text(folder)
     files = list_files(spark, folder)
     if files.isEmpty():
@@ -304,7 +310,7 @@ def read_snapshot(
     runs = chosen_runs(list_raw_files(spark, root, day).where(F.col("entity") == entity))
     if not runs:
         raise SnapshotError(f"{entity}: no files for {day.isoformat()}")
-    bodies = read_bodies_matching(spark, run_patterns(root, runs[0]))
+    bodies = read_bodies_matching(spark, [p for r in runs for p in run_patterns(root, r)])
     parsed = parse_envelopes(bodies, keep=["location"])
     problems = parsed.where(F.col("problem").isNotNull()).select("location", "problem").collect()
     if problems:

@@ -36,14 +36,15 @@ def _versions(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
-def _version_path(path: str, version: int) -> str:
+def version_path(path: str, version: int) -> str:
+    """The folder of a version of the table at ``path``."""
     return f"{path.rstrip('/')}/v={version:06d}"
 
 
 def current_version(spark: SparkSession, path: str) -> int | None:
     """The highest committed version of the table, or None when it holds none."""
     for v in reversed(_versions(spark, path)):
-        if fs.exists(spark, f"{_version_path(path, v)}/_SUCCESS"):
+        if fs.exists(spark, f"{version_path(path, v)}/_SUCCESS"):
             return v
     return None
 
@@ -57,7 +58,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     v = current_version(spark, path)
     if v is None:
         return None
-    return spark.read.parquet(_version_path(path, v))
+    return spark.read.parquet(version_path(path, v))
 
 
 def write_table(df: DataFrame, path: str) -> int:
@@ -69,12 +70,28 @@ def write_table(df: DataFrame, path: str) -> int:
     spark = df.sparkSession
     found = _versions(spark, path)
     version = (found[-1] + 1) if found else 1
-    df.write.mode("errorifexists").parquet(_version_path(path, version))
+    df.write.mode("errorifexists").parquet(version_path(path, version))
+    if not fs.exists(spark, f"{version_path(path, version)}/_SUCCESS"):
+        raise RuntimeError(f"{path}: version {version} has no _SUCCESS file; tables need that marker switched on")
     return version
 
 
+def superseded_versions(spark: SparkSession, path: str, keep: int) -> list[str]:
+    """Folders of the table's versions beyond the latest ``keep`` committed ones, for an operator to remove."""
+    if keep < 1:
+        raise ValueError("at least the current version must be kept")
+    committed = [v for v in _versions(spark, path) if fs.exists(spark, f"{version_path(path, v)}/_SUCCESS")]
+    kept = committed[-keep:]
+    return [version_path(path, v) for v in _versions(spark, path) if kept and v < kept[0]]
+
+
+def restore_version(spark: SparkSession, path: str, version: int) -> int:
+    """Make an earlier version current again by writing its rows as the next one."""
+    return write_table(read_version(spark, path, version), path)
+
+
 def read_version(spark: SparkSession, path: str, version: int) -> DataFrame:
     """A specific committed version of the table (earlier versions stay readable)."""
-    if not fs.exists(spark, f"{_version_path(path, version)}/_SUCCESS"):
+    if not fs.exists(spark, f"{version_path(path, version)}/_SUCCESS"):
         raise ValueError(f"{path}: version {version} is not committed")
-    return spark.read.parquet(_version_path(path, version))
+    return spark.read.parquet(version_path(path, version))

@@ -31,8 +31,9 @@ def _apply_batch(table_path: str, rejected_path: str):
         checked = parse_envelopes(batch.select("path", "landed_at", "body"), keep=["path", "landed_at"])
         bad = checked.where(F.col("problem").isNotNull()).select("path", "landed_at", "problem")
         target = f"{rejected_path}/batch={batch_id}"
-        if not fs.exists(spark, target):
-            bad.write.mode("ignore").parquet(target)
+        # A folder without the marker is left from a batch that was stopped while writing its list.
+        if not fs.exists(spark, f"{target}/_SUCCESS"):
+            bad.write.mode("append").parquet(target)
         recs = checked.where(F.col("problem").isNull()).select("path", "landed_at", F.explode("data").alias("record"))
         rows = typed_columns(recs, CUSTOMER_FIELDS, keep=["path", "landed_at"]).where(F.col("customer_id").isNotNull())
         rows = rows.select(

@@ -6,7 +6,7 @@ import statistics
 from pyspark.sql import functions as F
 
 from starload.operators.cleaning import dedup_by_key
-from starload.operators.ranking import group_median
+from starload.operators.ranking import group_median, value_counts_with_offsets
 from starload.plans import retail
 
 
@@ -36,7 +36,11 @@ def test_median_with_a_hot_group_is_exact_and_range_partitioned(spark):
     for k, v in rows:
         groups.setdefault(k, []).append(v)
     assert got == {k: statistics.median(vs) for k, vs in groups.items()}
-    assert "rangepartitioning" in med._jdf.queryExecution().executedPlan().toString()
+    # The hot group's values are ranked in several partitions, none of which has most of them.
+    counted = value_counts_with_offsets(df, ["k"], "v", 8)
+    stored = spark.read.parquet(*{f.rsplit("/", 1)[0] for f in counted.inputFiles()})
+    parts = [r["count"] for r in stored.where("k = 'hot'").groupBy("__part").count().collect()]
+    assert len(parts) > 1 and max(parts) < 0.7 * sum(parts)
 
 
 def test_order_lines_join_with_a_hot_order(spark):
