@@ -24,6 +24,7 @@ import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -38,6 +39,7 @@ from starload.sources.landing import (
     infer_schema,
     latest_snapshot,
     list_raw_files,
+    literal_path,
     normalized_fields,
     chosen_runs,
     parse_day,
@@ -59,6 +61,15 @@ SURROGATE_KEYS = [
     ("dim_location", "location_key", retail.LOCATION_ATTRS),
     ("dim_order_profile", "profile_key", retail.PROFILE_ATTRS),
 ]
+# The entities that each table is built from.
+SOURCES = {
+    "dim_customer": ["customers"],
+    "dim_product": ["products"],
+    "dim_location": ["shipping"],
+    "dim_order_profile": ["orders", "shipping"],
+    "fact_orders": ["order_details", "orders", "returned", "shipping"],
+    "fact_quarantine": ["order_details", "orders", "returned", "shipping"],
+}
 PUBLISHED_TABLES = ["dim_customer", "dim_product", "dim_location", "dim_order_profile", "fact_orders"]
 STAR_TABLES = ["dim_customer", "dim_product", "dim_location", "dim_order_profile", "fact_orders", "fact_quarantine"]
 
@@ -99,7 +110,10 @@ def _in_parallel(tasks: dict, workers: int = 6) -> dict:
 
 
 def _stage_entity(spark: SparkSession, entity: str, patterns: list[str], work: str) -> tuple[str, list[str]]:
-    bodies = read_bodies_matching(spark, patterns)
+    try:
+        bodies = read_bodies_matching(spark, patterns)
+    except AnalysisException as err:
+        return "", [f"{entity}: {str(err).splitlines()[0]}"]
     schema = entity_schema(spark, entity, bodies)
     # Each body is parsed once; file-level columns are computed before the
     # explode, since expressions beside a generator run once per generated row.
@@ -137,6 +151,11 @@ def stage_snapshot(
     by_entity: dict[str, list[str]] = {}
     for r in runs:  # a run may have files in both layouts
         by_entity.setdefault(r["entity"], []).extend(run_patterns(raw_root, r))
+    return stage_files(spark, by_entity, work, entities)
+
+
+def stage_files(spark: SparkSession, by_entity: dict[str, list[str]], work: str, entities=ENTITIES) -> dict[str, str]:
+    """Parse the files that each entity's patterns match once and stage typed records; fail as ``stage_snapshot`` does."""
     missing = [e for e in entities if e not in by_entity]
     present = [e for e in entities if e in by_entity]
     done = _in_parallel({e: (lambda e=e: _stage_entity(spark, e, by_entity[e], work)) for e in present})
@@ -260,6 +279,46 @@ def load_day(
     return result
 
 
+def landed_runs(manifests: DataFrame, day: dt.date) -> dict[str, tuple[str, list[str]]]:
+    """For each entity the time (HHMMSS) and files of the day's latest run in which it landed.
+
+    ``manifests`` has the extraction runs' reports: ``run_at``, ``entity``,
+    ``status`` and ``files``. An entity landed in a run if all its reports there say ok.
+    """
+    reports = manifests.where(F.to_date("run_at") == F.lit(day)).groupBy("entity", "run_at").agg(
+        F.every(F.col("status") == "ok").alias("ok"), F.array_distinct(F.flatten(F.collect_list("files"))).alias("files")
+    )
+    latest = reports.where("ok").groupBy("entity").agg(F.max_by(F.struct("run_at", "files"), "run_at").alias("run"))
+    rows = latest.select("entity", F.date_format("run.run_at", "HHmmss").alias("time"), "run.files").collect()
+    return {r["entity"]: (r["time"], r["files"]) for r in rows}
+
+
+def load_day_from_manifests(
+    spark: SparkSession, raw_root: str, table_root: str, day: str | dt.date, manifests: DataFrame, work_root: str | None = None
+) -> DataFrame:
+    """Load a day from exactly the files that its extraction runs report as landed, whatever else lies in storage.
+
+    Nothing is read if an entity landed in no run of the day, and nothing written
+    if a file is missing or invalid. Returns the row count of each table with the
+    runs it comes from.
+    """
+    runs = landed_runs(manifests, day if isinstance(day, dt.date) else parse_day(day))
+    missing = [e for e in ENTITIES if e not in runs]
+    if missing:
+        raise SnapshotError("entities that landed in no run: " + ", ".join(missing))
+    files = {e: [literal_path(f"{raw_root.rstrip('/')}/{f}") for f in names] for e, (_, names) in runs.items()}
+    work = _work_folder(spark, work_root)
+    try:
+        staged = stage_files(spark, files, work)
+        counts = load_entities(spark, read_staged(spark, staged), table_root, work=work).collect()
+    finally:
+        if fs.exists(spark, work):
+            fs.delete_own(spark, work)
+    sources = {t: ",".join(sorted(f"{e}={runs[e][0]}" for e in entities)) for t, entities in SOURCES.items()}
+    rows = [(r["table_name"], r["row_count"], sources[r["table_name"]]) for r in counts]
+    return spark.createDataFrame(rows, "table_name string, row_count bigint, source_runs string")
+
+
 def table_counts(spark: SparkSession, table_root: str, tables=STAR_TABLES) -> DataFrame:
     """Row count of each star table's current version (one small row per table)."""
     def count(t: str) -> int:

@@ -129,12 +129,17 @@ def chosen_runs(files: DataFrame) -> list:
 
 def run_patterns(root: str, run) -> list[str]:
     """Glob patterns matching exactly the files of one chosen run."""
-    folder = day_folder(_GLOB_CHARS.sub(r"\\\1", root), run["entity"], run["snapshot_day"])
+    folder = day_folder(literal_path(root), run["entity"], run["snapshot_day"])
     if run["in_run_folder"]:
         return [f"{folder}/run={run['snapshot_time']}"]
     return [f"{folder}/{run['entity']}_{run['snapshot_time']}*"]
 
 
+def literal_path(path: str) -> str:
+    """The pattern that matches exactly this path."""
+    return _GLOB_CHARS.sub(r"\\\1", path)
+
+
 def read_bodies_matching(spark: SparkSession, patterns: list[str]) -> DataFrame:
     """Read whole files matching glob patterns (recursively): one row per file with location and body."""
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(patterns)
@@ -166,7 +171,7 @@ def read_bodies(spark: SparkSession, locations: list[str]) -> DataFrame:
     """
     if not locations:
         return spark.createDataFrame([], "location string, body string")
-    raw = spark.read.format("binaryFile").load([_GLOB_CHARS.sub(r"\\\1", loc) for loc in locations])
+    raw = spark.read.format("binaryFile").load([literal_path(loc) for loc in locations])
     return raw.select(F.col("path").alias("location"), F.col("content").cast("string").alias("body"))
 
 

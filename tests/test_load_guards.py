@@ -1,5 +1,6 @@
 """What a load accepts and refuses, and how its tables are published and kept."""
 
+import datetime as dt
 import json
 import os
 
@@ -10,7 +11,7 @@ from fixture_day import DAY1, day2, write_day
 from starload.plans import load, raw_files
 from starload.plans.extract import entity_reader
 from starload.plans.load import load_day, publish_star, read_star
-from starload.sources.landing import read_snapshot
+from starload.sources.landing import SnapshotError, read_snapshot
 from starload.sources.tables import read_table, restore_version, superseded_versions, write_table
 
 
@@ -105,3 +106,25 @@ def test_a_write_without_marker_is_refused(spark, tmp_path):
 
 def test_entities_come_from_exports_by_default(spark, sf):
     assert "order_date" in entity_reader(spark, sf)("orders").columns
+
+
+def test_only_reported_files_load(spark, tmp_path):
+    write_plain(f"{tmp_path}/raw", "2024-03-05", DAY1)
+    write_plain(f"{tmp_path}/raw", "2024-03-05", {"customers": DAY1["customers"][:1], "products": []}, "093000")
+    path = "raw_data/{0}/year=2024/month=03/day=05/{0}_{1}.json"
+    early, late = dt.datetime(2024, 3, 5, 6, 15), dt.datetime(2024, 3, 5, 9, 30)
+    rows = [(early, e, "ok", [path.format(e, "061500")] * 2) for e in DAY1]
+    rows += [(late, "customers", "ok", [path.format("customers", "093000")]), (late, "products", "ok", []), (late, "products", "failed", [])]
+    schema = "run_at timestamp, entity string, status string, files array<string>"
+    manifests = spark.createDataFrame(rows, schema)
+    got = {r.table_name: r for r in load.load_day_from_manifests(spark, f"{tmp_path}/raw", f"{tmp_path}/a", "2024-03-05", manifests).collect()}
+    assert (got["dim_customer"].row_count, got["dim_customer"].source_runs) == (1, "customers=093000")
+    assert (got["dim_product"].row_count, got["dim_product"].source_runs) == (2, "products=061500")
+    assert got["fact_orders"].row_count == 3
+    incomplete = manifests.where("entity not in ('orders', 'returned')")
+    with pytest.raises(SnapshotError, match="orders, returned"):
+        load.load_day_from_manifests(spark, f"{tmp_path}/raw", f"{tmp_path}/b", "2024-03-05", incomplete)
+    gone = spark.createDataFrame([(late, "shipping", "ok", ["raw_data/shipping/gone.json"])], schema)
+    with pytest.raises(SnapshotError, match="shipping"):
+        load.load_day_from_manifests(spark, f"{tmp_path}/raw", f"{tmp_path}/b", "2024-03-05", manifests.unionByName(gone))
+    assert not os.path.exists(f"{tmp_path}/b")
