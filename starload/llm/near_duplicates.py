@@ -7,12 +7,15 @@ to skip most of the work:
 * Documents with equal sets are one node.
 * Sets are sorted by one global order, common shingles last. Linked sets share a
   shingle in the first quarter, so only that part is indexed.
-* First every set is compared with one leader per shingle at its very front.
-  These links join most sets of a group of near copies, whatever its size.
+* First every set is compared with the leaders of its groups: the sets that share
+  one of its least shingles elect the one with the most common shingles, which in
+  a group of near copies is the least edited. What that leaves apart is compared
+  with other members, chosen by hash. These links join nearly all of a group.
 * Then the index lists are read in blocks of one component each. A block skips
   itself: what is connected already has the answer of its neighbours and is not
-  compared again. Pairs between blocks are compared if their positions and
-  sizes allow the similarity.
+  compared again. Pairs between blocks are compared if their sizes and the
+  shingles they share allow the similarity, the most similar ones first: where
+  these link, the answers of the rest follow.
 
 Whether two sets link is always decided by counting their whole intersection.
 """
@@ -34,7 +37,12 @@ from starload.session import stored
 SHINGLE_WORDS = 5
 # Two sets link when 100 * shared >= PERCENT * union.
 PERCENT = 75
-LEADERS = 4
+# How many of its least shingles put a set into a group with a leader.
+LEADER_GROUPS = 6
+# How often sets still apart from their groups are compared with one other member of each.
+PARTNER_ROUNDS = 3
+# How often only the best open pair of every set is compared, before all that are left.
+BEST_FIRST_ROUNDS = 1
 # Cells that count how common shingles are; only the global order depends on them.
 CELL_BITS = 18
 BROADCAST_NODES = 1_000_000
@@ -92,7 +100,10 @@ def common_levels(texts: DataFrame) -> np.ndarray:
     counts = texts.select("text").mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     cells = np.zeros(1 << CELL_BITS)
     cells[counts.column("cell").to_numpy()] = counts.column("n").to_numpy()
-    return np.clip(np.log2((cells + 1) / (cells.mean() + 8)), 0, 7).astype(np.uint8)
+    # How far a cell is above the usual, in robust standard deviations.
+    usual = np.median(cells)
+    excess = (cells - usual) / (1.4826 * np.median(np.abs(cells - usual)) + 1)
+    return np.clip(np.log2(np.maximum(excess, 1)) - 1, 0, 7).astype(np.uint8)
 
 
 def set_nodes(texts: DataFrame) -> DataFrame:
@@ -119,7 +130,7 @@ def _of_nodes(texts: DataFrame, nodes: DataFrame) -> DataFrame:
     return texts.select("row", "text").join(small_side(nodes, BROADCAST_NODES), "row").drop("row")
 
 
-def fronts(texts: DataFrame, nodes: DataFrame, levels: np.ndarray, most: int | None = None) -> DataFrame:
+def fronts(texts: DataFrame, nodes: DataFrame, levels: np.ndarray | None, most: int | None = None) -> DataFrame:
     """The shingles in the indexed first part of every set (or the first ``most``): ``shingle``, ``node``, ``n``, ``component``."""
     levels = texts.sparkSession.sparkContext.broadcast(levels)
 
@@ -207,7 +218,30 @@ def pairs_between_components(postings: DataFrame) -> DataFrame:
     shared = pairs.groupBy("src", "dst", "n", "m").agg(F.count("*").alias("shared"))
     needed = F.lit(PERCENT) * (F.col("n") + F.col("m")) / (100 + PERCENT)
     rest = F.ceil(F.lit(PERCENT) * F.greatest("n", "m") / 100) - 1
-    return shared.where(F.col("shared") + rest >= needed).select("src", "dst")
+    likeness = F.col("shared") / F.greatest("n", "m")
+    return shared.where(F.col("shared") + rest >= needed).select("src", "dst", likeness.alias("likeness"))
+
+
+def leader_pairs(heads: DataFrame) -> DataFrame:
+    """Each node with the leader of every group of nodes that share a shingle in ``heads``."""
+    fame = heads.groupBy("node").agg(F.sum("n").alias("fame"))
+    leaders = heads.join(fame, "node").groupBy("shingle").agg(F.max(F.struct("fame", "node"))["node"].alias("dst"))
+    return heads.join(leaders, "shingle").where("node != dst").select(F.col("node").alias("src"), "dst").distinct()
+
+
+def partner_pairs(heads: DataFrame, seed: int) -> DataFrame:
+    """Each node with one member of every group, chosen by a hash that ``seed`` changes."""
+    chance = F.xxhash64("node", "shingle", F.lit(seed))
+    partners = heads.groupBy("shingle").agg(F.max_by("node", chance).alias("dst"))
+    return heads.join(partners, "shingle").where("node != dst").select(F.col("node").alias("src"), "dst").distinct()
+
+
+def between(pairs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The pairs that lie in different components."""
+    a = labels.select(F.col("vertex").alias("src"), F.col("label").alias("a"))
+    b = labels.select(F.col("vertex").alias("dst"), F.col("label").alias("b"))
+    joined = pairs.join(a, "src", "left").join(b, "dst", "left")
+    return joined.where(F.coalesce("a", "src") != F.coalesce("b", "dst")).select(*pairs.columns)
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -222,14 +256,24 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     nodes = members.where("node is not null").groupBy("node").agg(F.min("row").alias("row"))
     nodes = stored(nodes.withColumn("component", F.col("node")), "nodes")
     levels = common_levels(texts)
-    heads = stored(fronts(texts, nodes, levels, LEADERS), "heads")
-    leaders = heads.groupBy("shingle").agg(F.min("node").alias("dst"), F.max("node").alias("last")).where("dst < last")
-    pairs = heads.join(leaders, "shingle").where("node > dst").select(F.col("node").alias("src"), "dst").distinct()
-    links = linked(texts, nodes, pairs)
-    labels = connected_components(links).withColumnRenamed("vertex", "node")
-    joined = nodes.drop("component").join(labels, "node", "left")
+    heads = stored(fronts(texts, nodes, None, LEADER_GROUPS).select("shingle", "node"), "heads")
+    common = heads.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    heads = stored(heads.join(common, "shingle"), "heads")
+    links = linked(texts, nodes, leader_pairs(heads))
+    labels = connected_components(links)
+    for seed in range(PARTNER_ROUNDS):
+        links = links.unionByName(linked(texts, nodes, between(partner_pairs(heads, seed), labels)))
+        labels = connected_components(links)
+    joined = nodes.drop("component").join(labels, F.col("node") == F.col("vertex"), "left")
     joined = stored(joined.select("node", "row", F.coalesce("label", "node").alias("component")), "nodes")
-    links = links.unionByName(linked(texts, nodes, pairs_between_components(fronts(texts, joined, levels))))
+    pairs = stored(pairs_between_components(fronts(texts, joined, levels)), "open-pairs")
+    for _ in range(BEST_FIRST_ROUNDS):
+        best = pairs.groupBy("src").agg(F.max_by("dst", "likeness").alias("dst"))
+        best = best.unionByName(pairs.groupBy("dst").agg(F.max_by("src", "likeness").alias("src"))).distinct()
+        links = links.unionByName(linked(texts, nodes, best))
+        labels = connected_components(links)
+        pairs = stored(between(pairs.join(best, ["src", "dst"], "anti"), labels), "open-pairs")
+    links = links.unionByName(linked(texts, nodes, pairs.select("src", "dst")))
     labels = connected_components(links)
     grouped = members.join(labels, F.col("node") == F.col("vertex"), "left").withColumn("label", F.coalesce("label", "node"))
     names = grouped.where("label is not null").groupBy("label").agg(F.min("doc").alias("least"))
@@ -239,8 +283,8 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
 def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` less all but one of every group of near duplicates, with the columns of ``docs``."""
     groups = stored(near_duplicate_groups(docs, key, text), "groups")
-    first = groups.where("n > 0").groupBy("component").agg(F.min(F.struct("doc", "row")).alias("first"))
-    kept = first.select("first.row").unionByName(groups.where("n = 0").select("row"))
+    first = groups.where("n > 0").groupBy("component").agg(F.min(F.struct(F.col("doc").isNull(), "doc", "row"))["row"].alias("row"))
+    kept = first.select("row").unionByName(groups.where("n = 0").select("row"))
     place = free_name(docs, "row")
     repeated = not groups.groupBy("row").count().where("count > 1").isEmpty()
     kept = small_side(kept.distinct().withColumnRenamed("row", "_row"), BROADCAST_NODES)

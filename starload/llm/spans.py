@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,12 +24,18 @@ REMOVED = T.StructType(
 )
 
 
-def text_key(text: str) -> F.Column:
+def text_key(text: str) -> Column:
     """128 bits that stand for a text; null and empty texts have the same."""
     text = F.coalesce(F.col(text), F.lit(""))
     return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
 
 
+def row_key(key: str, text: str) -> Column:
+    """128 bits that stand for a row's key and text."""
+    key, text = F.col(f"`{key}`"), F.coalesce(F.col(f"`{text}`"), F.lit(""))
+    return F.struct(F.xxhash64(key, text).alias("a"), F.xxhash64(F.lit(1), key, text).alias("b"))
+
+
 def without_spans(texts: Texts, column: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Remaining bytes and their offsets, with removed bytes and maximal removed runs of every text.
 

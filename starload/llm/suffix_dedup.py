@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.llm.frames import free_name, table
-from starload.llm.spans import cut_spans, text_key
+from starload.llm.spans import cut_spans, row_key
 from starload.llm.tokens import Texts, blocks, hash_ranges
 from starload.session import stored
 
@@ -206,6 +206,20 @@ def repeated_windows(
     return tuple(np.concatenate(found, 1)) if found else (np.zeros(0, np.int64),) * 3
 
 
+def joined_ranges(row: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The union of each row's ranges, as ranges that don't touch."""
+    if not len(row):
+        return row, start, stop
+    order = np.lexsort((start, row))
+    row, start, stop = row[order], start[order], stop[order]
+    # Rows are laid out one after the other, so that one running maximum serves them all.
+    base = row * (int(stop.max()) + 2)
+    reached = np.maximum.accumulate(base + stop)
+    first = np.flatnonzero(np.concatenate([[True], base[1:] + start[1:] > reached[:-1]]))
+    last = np.append(first[1:], len(row)) - 1
+    return row[first], start[first], reached[last] - base[last]
+
+
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Byte ranges of repeated windows; rows arrive sorted by the anchor's bytes."""
 
@@ -218,7 +232,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row, least, most = repeated_windows(group, before, after, anchor - low, anchor - high)
         alone = n[row] == 1
         row, least, most = row[alone], least[alone], most[alone]
-        start, stop = anchor[row] - most, anchor[row] - least + STRING_BYTES
+        row, start, stop = joined_ranges(row, anchor[row] - most, anchor[row] - least + STRING_BYTES)
         docs = rows.column("doc").take(pa.array(row)).combine_chunks()
         docs = docs.chunk(0) if isinstance(docs, pa.ChunkedArray) else docs
         return pa.record_batch([docs, pa.array(start), pa.array(stop)], ["doc", "start", "stop"])
@@ -242,11 +256,14 @@ def repeated_strings(docs: DataFrame, key: str, text: str) -> DataFrame:
     texts = docs.select(F.col(key).alias("doc"), F.col(text).alias("text"))
     numbers = {c: F.lit(0).cast("long") for c in ("anchor", "low", "high", "bytes", "whole")}
     runs = stored(texts.mapInArrow(_runs, texts.select("doc", *(v.alias(c) for c, v in numbers.items())).schema), "runs")
+    # Most anchors are found once; only the others go on.
+    again = runs.groupBy("bytes").agg(F.count("*").alias("times")).where("times > 1").select("bytes")
+    runs = stored(runs.join(again, "bytes", "left_semi"), "repeated-runs")
     kinds = runs.groupBy("bytes", "whole").agg(
         F.count("*").alias("n"), F.min(F.struct("doc", "anchor", "low", "high")).alias("first")
     )
     kinds = stored(kinds, "run-kinds")
-    settled = runs.join(kinds.where("n > 1").select("bytes", "whole"), ["bytes", "whole"])
+    settled = runs.join(kinds.where("n > 1").select("bytes", "whole"), ["bytes", "whole"], "left_semi")
     settled = settled.select("doc", F.col("low").alias("start"), (F.col("high") + STRING_BYTES).alias("stop"))
     open_anchors = kinds.groupBy("bytes").agg(F.count("*").alias("kinds"), F.min("n").alias("least"))
     open_anchors = open_anchors.where("kinds > 1 and least = 1").select("bytes")
@@ -267,7 +284,7 @@ def cut_repeated_strings(docs: DataFrame, text: str = "text", key: str = "doc_id
     string may be cut inside a character, so the remaining bytes need not be valid UTF-8.
     """
     place = free_name(docs, "place")
-    docs = docs.withColumn(place, F.struct(F.col(f"`{key}`").alias("key"), text_key(text).alias("text")))
+    docs = docs.withColumn(place, row_key(key, text))
     return cut_spans(docs, repeated_strings(docs, place, text), place, text, into)
 
 
