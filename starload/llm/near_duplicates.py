@@ -13,9 +13,10 @@ to skip most of the work:
   with other members, chosen by hash. These links join nearly all of a group.
 * Then the index lists are read in blocks of one component each. A block skips
   itself: what is connected already has the answer of its neighbours and is not
-  compared again. Pairs between blocks are compared if their sizes and the
-  shingles they share allow the similarity, the most similar ones first: where
-  these link, the answers of the rest follow.
+  compared again. Between blocks, a pair skips the lists in which the shingle comes
+  too late in one of its sets. Pairs are compared if their sizes and the shingles
+  they share allow the similarity, the most similar ones first: where these link,
+  the answers of the rest follow.
 
 Whether two sets link is always decided by counting their whole intersection.
 """
@@ -43,6 +44,8 @@ LEADER_GROUPS = 6
 PARTNER_ROUNDS = 3
 # How often only the best open pair of every set is compared, before all that are left.
 BEST_FIRST_ROUNDS = 1
+# How many early shingles a pair has to share, if the indexed parts reach far enough to tell.
+EARLY_SHARED = 2
 # Cells that count how common shingles are; only the global order depends on them.
 CELL_BITS = 18
 BROADCAST_NODES = 1_000_000
@@ -131,7 +134,7 @@ def _of_nodes(texts: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def fronts(texts: DataFrame, nodes: DataFrame, levels: np.ndarray | None, most: int | None = None) -> DataFrame:
-    """The shingles in the indexed first part of every set (or the first ``most``): ``shingle``, ``node``, ``n``, ``component``."""
+    """The shingles in the indexed first part of every set (or the first ``most``): ``shingle``, ``node``, ``n``, ``component``, ``place``."""
     levels = texts.sparkSession.sparkContext.broadcast(levels)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,12 +145,13 @@ def fronts(texts: DataFrame, nodes: DataFrame, levels: np.ndarray | None, most:
                 length = size - (PERCENT * size + 99) // 100 + 1
                 length = np.minimum(length, size if most is None else most)
                 text = np.repeat(np.arange(len(some)), length)
-                at = np.arange(length.sum()) + np.repeat(first[:-1] - (np.cumsum(length) - length), length)
+                place = np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length)
                 others = [part.column(c).take(pa.array(text)) for c in ("node", "component")]
-                yield pa.record_batch([pa.array(shingles[at]), others[0], pa.array(size[text]), others[1]], names)
+                columns = [pa.array(shingles[first[text] + place]), others[0], pa.array(size[text]), others[1], pa.array(place)]
+                yield pa.record_batch(columns, names)
 
-    names = ["shingle", "node", "n", "component"]
-    return _of_nodes(texts, nodes).mapInArrow(index, "shingle long, node long, n long, component long")
+    names = ["shingle", "node", "n", "component", "place"]
+    return _of_nodes(texts, nodes).mapInArrow(index, "shingle long, node long, n long, component long, place long")
 
 
 def linked(texts: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -171,9 +175,13 @@ def linked(texts: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def _between_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of nodes from different components that share a shingle; rows arrive sorted by shingle and component."""
-    names = ["src", "dst", "n", "m"]
-    held = np.zeros((0, 4), np.int64)
+    """Pairs of nodes from different components for each early shingle they share; rows arrive sorted by shingle and component.
+
+    ``needed`` is how many such rows a similar pair has at least. If two sets share
+    k shingles, the first n - k + j of one and m - k + j of the other share j.
+    """
+    names = ["src", "dst", "size", "needed"]
+    held = np.zeros((0, 5), np.int64)
     for last, batch in _with_end(batches):
         if batch is not None:
             held = np.concatenate([held, np.stack([np.asarray(c) for c in batch.columns], 1)])
@@ -194,11 +202,13 @@ def _between_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             left = np.repeat(np.arange(start, stop), times)
             right = np.arange(times.sum()) + np.repeat(block_end[start:stop] - (np.cumsum(times) - times), times)
             n, m = rows[left, 2], rows[right, 2]
-            fits = 100 * np.minimum(n, m) >= PERCENT * np.maximum(n, m)
-            left, right = left[fits], right[fits]
-            swap = rows[left, 1] > rows[right, 1]
-            a, b = np.where(swap, right, left), np.where(swap, left, right)
-            yield pa.record_batch([pa.array(x) for x in (rows[a, 1], rows[b, 1], rows[a, 2], rows[b, 2])], names)
+            size, both = np.maximum(n, m), -(-PERCENT * (n + m) // (100 + PERCENT))
+            needed = np.minimum(EARLY_SHARED, both + 1 + -PERCENT * size // 100)
+            fits = 100 * np.minimum(n, m) >= PERCENT * size
+            fits &= (rows[left, 4] < n - both + needed) & (rows[right, 4] < m - both + needed)
+            a, b = rows[left[fits], 1], rows[right[fits], 1]
+            columns = np.minimum(a, b), np.maximum(a, b), size[fits], needed[fits]
+            yield pa.record_batch([pa.array(x) for x in columns], names)
             start = stop
 
 
@@ -209,17 +219,11 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bool, pa.Reco
 
 
 def pairs_between_components(postings: DataFrame) -> DataFrame:
-    """Pairs of nodes in different components that share enough of their indexed parts to be similar.
-
-    Beyond its indexed part a set has ``floor(PERCENT * n / 100)`` shingles or one less, and no more can be shared there.
-    """
+    """Pairs of nodes in different components that share enough early shingles to be similar."""
     ordered = postings.repartition("shingle").sortWithinPartitions("shingle", "component")
-    pairs = ordered.mapInArrow(_between_blocks, "src long, dst long, n long, m long")
-    shared = pairs.groupBy("src", "dst", "n", "m").agg(F.count("*").alias("shared"))
-    needed = F.lit(PERCENT) * (F.col("n") + F.col("m")) / (100 + PERCENT)
-    rest = F.ceil(F.lit(PERCENT) * F.greatest("n", "m") / 100) - 1
-    likeness = F.col("shared") / F.greatest("n", "m")
-    return shared.where(F.col("shared") + rest >= needed).select("src", "dst", likeness.alias("likeness"))
+    pairs = ordered.mapInArrow(_between_blocks, "src long, dst long, size long, needed long")
+    shared = pairs.groupBy("src", "dst", "size", "needed").agg(F.count("*").alias("shared"))
+    return shared.where("shared >= needed").select("src", "dst", (F.col("shared") / F.col("size")).alias("likeness"))
 
 
 def leader_pairs(heads: DataFrame) -> DataFrame:
