@@ -5,7 +5,7 @@ are mostly different from url to url are generalised to ``*``. Sibling branches
 whose labelled urls are blocked about equally often are merged, so that they
 share their evidence, and a template is rejected when its blocked share, smoothed
 with the share over all hosts, is too high. The urls that a listed rule decides
-are the labelled ones.
+are the labelled ones. Without any in its branch, a template is allowed.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ RULES = (
     ("org/fr/", "allow"),
 )
 
-TREE_DEPTH = 3
+# A node's segments are variable when it has at least so many different ones, and half as many as urls.
+VARIABLE_VALUES = 4
 PRIOR_URLS = 10
 MAX_BLOCKED_SHARE = 0.5
 # Two-sided 95% bound of the normal distribution, for telling branches apart.
@@ -58,31 +59,53 @@ def listed_rule(host: Column, path: Column, rules: Iterable[tuple[str, str]]) ->
     return F.coalesce(*fits)
 
 
-def with_templates(urls: DataFrame, depth: int = TREE_DEPTH) -> DataFrame:
-    """Add ``parent`` and ``template``, a path's place in its host's tree down to ``depth`` segments.
+def with_templates(urls: DataFrame) -> DataFrame:
+    """Add ``parent`` and ``template``, a path's place in its host's tree.
 
     At each node, from the root down, segments are variable and become ``*`` when
-    the node has at least four different ones and half as many as urls.
+    the node has at least ``VARIABLE_VALUES`` different ones and half as many as
+    urls. A node with fewer urls, or with a single path, has no variable segments
+    further down, so the rest of its paths is taken as it is.
     """
+    columns = [*urls.columns, "parent", "template"]
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    urls = urls.withColumns({"segments": segments, "parent": F.lit(""), "template": F.lit("")})
-    for level in range(depth):
-        urls = urls.withColumn("segment", F.get("segments", F.lit(level)))
-        values = urls.where("segment is not null").groupBy("host", "template", "segment").agg(F.count("*").alias("n"))
-        nodes = values.groupBy("host", "template").agg(F.sum("n").alias("n"), F.count("*").alias("n_values"))
-        variable = nodes.where("n_values >= 4 and 2 * n_values >= n").select("host", "template", F.lit("*").alias("any"))
-        urls = urls.join(small_side(variable, BROADCAST_NODES), ["host", "template"], "left").withColumns(
+    urls = urls.withColumns({"rest": segments, "parent": F.lit(""), "template": F.lit("")})
+    placed = urls.where("size(rest) = 0").select(columns)
+    urls = stored(urls.where("size(rest) > 0"), "url-paths")
+    while not urls.isEmpty():
+        values = urls.groupBy("host", "template", F.col("rest")[0].alias("segment")).agg(
+            F.count("*").alias("n"), F.min("rest").alias("least"), F.max("rest").alias("most")
+        )
+        nodes = values.groupBy("host", "template").agg(
+            F.sum("n").alias("n"), F.count("*").alias("n_values"), F.min("least").alias("least"), F.max("most").alias("most")
+        )
+        nodes = nodes.select(
+            "host",
+            "template",
+            F.expr(f"n_values >= {VARIABLE_VALUES} and 2 * n_values >= n").alias("variable"),
+            F.expr(f"n < {VARIABLE_VALUES} or least = most").alias("plain"),
+        )
+        nodes = stored(nodes.where("variable or plain"), "url-nodes")
+        urls = urls.join(small_side(nodes, BROADCAST_NODES), ["host", "template"], "left")
+        taken = F.when(F.col("plain"), F.col("rest")).when(F.col("variable"), F.array(F.lit("*"))).otherwise(F.slice("rest", 1, 1))
+        urls = urls.withColumn("taken", taken).withColumns(
             {
-                "parent": F.when(F.col("segment").isNull(), F.col("parent")).otherwise(F.col("template")),
-                "template": F.concat("template", F.coalesce(F.concat(F.lit("/"), F.coalesce("any", "segment")), F.lit(""))),
+                "parent": F.concat_ws("/", "template", F.expr("slice(taken, 1, size(taken) - 1)")),
+                "template": F.concat_ws("/", "template", "taken"),
+                "rest": F.expr("slice(rest, size(taken) + 1, size(rest))"),
             }
         )
-        urls = urls.drop("any")
-    return urls.drop("segments", "segment")
+        urls = stored(urls.select(*columns, "rest"), "url-paths")
+        placed = placed.unionByName(urls.where("size(rest) = 0").select(columns))
+        urls = urls.where("size(rest) > 0")
+    return placed
 
 
 def template_shares(urls: DataFrame) -> DataFrame:
-    """The smoothed blocked share of every template, from urls with ``blocked`` true, false or (unlabelled) null."""
+    """The smoothed blocked share of every template, from urls with ``blocked`` true, false or (unlabelled) null.
+
+    It is null where the template's branch has no labelled urls.
+    """
     templates = urls.groupBy("host", "parent", "template").agg(
         F.count("blocked").alias("labelled"), F.count_if("blocked").alias("bad")
     )
@@ -93,9 +116,10 @@ def template_shares(urls: DataFrame) -> DataFrame:
     error = F.sqrt(pooled * (1 - pooled) / F.nullif("labelled", F.lit(0)))
     alike = F.coalesce(F.abs(F.col("bad") / F.nullif("labelled", F.lit(0)) - pooled) <= DIFFERENT * error, F.lit(False))
     # Branches that differ from their siblings, or have no labels, stand for themselves.
-    branch = F.when(alike, F.lit("")).otherwise(F.col("template"))
+    branch = F.when(~alike, F.col("template"))
     merged = Window.partitionBy("host", "parent", "branch")
-    share = (F.sum("bad").over(merged) + PRIOR_URLS * prior) / (F.sum("labelled").over(merged) + PRIOR_URLS)
+    evidence = F.sum("labelled").over(merged)
+    share = F.when(evidence > 0, (F.sum("bad").over(merged) + PRIOR_URLS * prior) / (evidence + PRIOR_URLS))
     return templates.withColumn("branch", branch).select("host", "template", share.alias("blocked_share"))
 
 

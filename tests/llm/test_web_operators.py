@@ -79,3 +79,19 @@ def test_templates_learn_from_listed_urls(spark):
     got = {r.page_id: r.verdict for r in url_filter.judge_urls(urls, rules=rules).collect()}
     assert {got[i] for i in range(61, 200, 2)} == {"block"}
     assert {got[i] for i in [*range(60, 200, 2), *range(1000, 1050)]} == {"allow"}
+
+
+def test_urls_without_labelled_relatives_are_allowed(spark):
+    rows = [(i, f"x://bad.test/{i}") for i in range(90)] + [(100 + i, f"x://new.test/page/{i}") for i in range(30)]
+    rows += [(200, "x://new.test"), (201, "x://bad.test.other/")]
+    urls = spark.createDataFrame(rows, "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(urls, rules=[("bad.test/", "block")]).collect()}
+    assert got == {i: "block" if i < 100 else "allow" for i, _ in rows}
+
+
+def test_branches_far_down_are_judged_apart(spark):
+    rows = [(i, f"x://shop.test/a/b/c/d/{i}/{'buy' if i % 2 else 'about'}") for i in range(200)]
+    rules = [(f"shop.test/a/b/c/d/{i}/{'buy' if i % 2 else 'about'}", "block" if i % 2 else "allow") for i in range(60)]
+    urls = spark.createDataFrame([*rows, (900, "x://shop.test/a/b/c/" + "e/" * 500)], "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_filter.judge_urls(urls, rules=rules).collect()}
+    assert got == {i: "block" if i % 2 else "allow" for i in [*range(200), 900]}
