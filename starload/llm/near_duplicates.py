@@ -249,11 +249,12 @@ def between(pairs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One line per row of ``docs``: ``row``, ``doc``, set size ``n`` and ``component``.
+    """One line per row of ``docs``: ``row``, ``doc``, set size ``n``, ``label`` and ``component``.
 
-    ``component`` is the least ``doc`` that can be reached by links. Null, empty
-    and blank texts have an empty set and are alone. Rows without a key take part
-    in links, but never name a group.
+    Rows that can reach each other by links are a group and share a ``label``.
+    ``component`` names it by its least ``doc``. Null, empty and blank texts have
+    an empty set, no label, and are alone. Rows without a key take part in links,
+    but never name a group.
     """
     texts = docs.select(_row_key(key, text).alias("row"), F.col(f"`{key}`").alias("doc"), F.col(f"`{text}`").alias("text"))
     members = stored(set_nodes(texts), "members")
@@ -281,13 +282,13 @@ def near_duplicate_groups(docs: DataFrame, key: str = "doc_id", text: str = "tex
     labels = connected_components(links)
     grouped = members.join(labels, F.col("node") == F.col("vertex"), "left").withColumn("label", F.coalesce("label", "node"))
     names = grouped.where("label is not null").groupBy("label").agg(F.min("doc").alias("least"))
-    return grouped.join(names, "label", "left").select("row", "doc", "n", F.coalesce("least", "doc").alias("component"))
+    return grouped.join(names, "label", "left").select("row", "doc", "n", "label", F.coalesce("least", "doc").alias("component"))
 
 
 def one_of_each_group(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` less all but one of every group of near duplicates, with the columns of ``docs``."""
     groups = stored(near_duplicate_groups(docs, key, text), "groups")
-    first = groups.where("n > 0").groupBy("component").agg(F.min(F.struct(F.col("doc").isNull(), "doc", "row"))["row"].alias("row"))
+    first = groups.where("n > 0").groupBy("label").agg(F.min(F.struct(F.col("doc").isNull(), "doc", "row"))["row"].alias("row"))
     kept = first.select("row").unionByName(groups.where("n = 0").select("row"))
     place = free_name(docs, "row")
     repeated = not groups.groupBy("row").count().where("count > 1").isEmpty()

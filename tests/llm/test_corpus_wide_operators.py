@@ -72,6 +72,14 @@ def test_near_duplicates_of_odd_rows(spark):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_one_text_stays_of_every_group_whatever_its_keys(spark):
+    apart = [" ".join(sentences(k, 4)) for k in range(6)]
+    rows = [(None, apart[0]), (None, apart[1]), (None, apart[2] + " end"), (None, apart[2]), (7, apart[3]), (7, apart[4]), (8, apart[5]), (None, apart[5])]
+    kept = near_duplicates.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = Counter((r.doc_id, r.text.removesuffix(" end")) for r in kept)
+    assert got == Counter([(None, apart[0]), (None, apart[1]), (None, apart[2]), (7, apart[3]), (7, apart[4]), (8, apart[5])])
+
+
 def later_copies(texts, least=10):
     """Numbers of the non-blank lines inside any run of enough words that an earlier place has."""
     lines = {k: [x for x in (t or "").split("\n") if x] for k, t in texts.items()}
