@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starload.functions.money import exact_sum
 from starload.operators.joins import null_safe_join
 from starload.operators.ranking import group_median
-from starload.plans.baskets import basket_items, product_pair_counts_df
+from starload.plans.baskets import basket_items
 from starload.plans.common import SOURCE_AS_OF, lines_joined_to_headers, month_start, product_attributes
 from starload.session import materialize
 from starload.sources.operational import read_source_table
@@ -230,46 +230,49 @@ def sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- recommendations
 def product_recommendations_df(
-    order_details: DataFrame, order_headers: DataFrame, per_customer: int = 5, neighbours: int = 20
+    order_details: DataFrame, order_headers: DataFrame, products: DataFrame | None = None, per_customer: int = 5
 ) -> DataFrame:
-    """For each customer the products bought most often together with theirs, then best-sellers.
-
-    Every product brings the ``neighbours`` products that most orders hold
-    together with it. A candidate's score is the sum of these orders over the
-    customer's products. Best-sellers, by number of customers, follow with score
-    0: of the first owned + ``per_customer`` of them enough are new to the
-    customer, so everyone gets ``per_customer`` products where so many are left.
-    The candidates grow with the purchases, not with customers times products.
+    """For each customer the best-sellers of their main category that they don't own, then those of all categories.
+
+    The main category is the one that most of a customer's products are from;
+    without ``products`` all are of one category. ``score`` is the number of
+    customers who bought the product. Of the first owned + ``per_customer``
+    products in any order enough are new to the customer, so nothing further
+    down can matter, and everyone gets ``per_customer`` products where so many
+    are left. The candidates grow with the purchases, not with customers times
+    products.
     """
     heads = order_headers.where(F.col("customer_id").isNotNull()).select("order_id", "customer_id").distinct()
     items = basket_items(order_details, order_headers)
     owned = materialize(items.join(heads, "order_id").select("customer_id", "product_id").distinct())
-    pairs = product_pair_counts_df(order_details, order_headers, 1)
-    both = pairs.select(F.col("product_a").alias("product_id"), F.col("product_b").alias("other"), "orders").unionByName(
-        pairs.select(F.col("product_b").alias("product_id"), F.col("product_a").alias("other"), "orders")
+    sellers = owned.groupBy("product_id").agg(F.count(F.lit(1)).alias("score"))
+    if products is None:
+        sellers = sellers.withColumn("category", F.lit(""))
+    else:
+        categories = product_attributes(products).select("product_id", "category")
+        sellers = sellers.join(categories, "product_id", "left").fillna("", "category")
+    sellers = materialize(sellers)
+
+    kinds = owned.join(sellers, "product_id").groupBy("customer_id", "category").agg(F.count(F.lit(1)).alias("n"))
+    customers = kinds.groupBy("customer_id").agg(
+        F.sum("n").alias("owned"), F.max(F.struct("n", "category"))["category"].alias("category")
     )
-    nearest = Window.partitionBy("product_id").orderBy(F.col("orders").desc(), "other")
-    both = both.withColumn("nth", F.row_number().over(nearest)).where(F.col("nth") <= neighbours)
-    together = owned.join(both, "product_id").select("customer_id", F.col("other").alias("product_id"), F.col("orders").alias("score"))
-
-    customers = owned.groupBy("customer_id").agg(F.count(F.lit(1)).alias("owned"))
-    longest = (customers.agg(F.max("owned")).first()[0] or 0) + per_customer
-    sellers = owned.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
-    sellers = sellers.orderBy(F.col("buyers").desc(), "product_id").limit(longest)
-    sellers = sellers.withColumn("place", F.row_number().over(Window.orderBy(F.col("buyers").desc(), "product_id")))
-    popular = customers.select("customer_id", F.explode(F.sequence(F.lit(1), F.col("owned") + per_customer)).alias("place"))
-    popular = popular.join(sellers.select("place", "product_id"), "place")
-
-    cand = together.unionByName(popular.select("customer_id", "product_id", "place"), allowMissingColumns=True)
-    cand = cand.groupBy("customer_id", "product_id").agg(
-        F.coalesce(F.sum("score"), F.lit(0)).alias("score"), F.min("place").alias("place")
-    )
-    cand = cand.join(owned, ["customer_id", "product_id"], "left_anti")
-    best = Window.partitionBy("customer_id").orderBy(F.col("score").desc(), F.col("place").asc_nulls_last(), "product_id")
+    customers = materialize(customers.withColumn("place", F.explode(F.sequence(F.lit(1), F.col("owned") + per_customer))))
+    first = Window.partitionBy("category").orderBy(F.col("score").desc(), "product_id")
+    near = customers.join(sellers.withColumn("place", F.row_number().over(first)), ["category", "place"])
+    longest = customers.agg(F.max("place")).first()[0] or 0
+    top = sellers.orderBy(F.col("score").desc(), "product_id").limit(longest)
+    top = top.withColumn("place", F.row_number().over(Window.orderBy(F.col("score").desc(), "product_id")))
+    popular = customers.select("customer_id", "place").join(top, "place")
+
+    columns = ["customer_id", "product_id", "score"]
+    cand = near.select(*columns, F.lit(0).alias("far")).unionByName(popular.select(*columns, F.lit(1).alias("far")))
+    cand = cand.groupBy(columns).agg(F.min("far").alias("far")).join(owned, ["customer_id", "product_id"], "left_anti")
+    best = Window.partitionBy("customer_id").orderBy("far", F.col("score").desc(), "product_id")
     ranked = cand.withColumn("rank", F.row_number().over(best).cast("int"))
-    return ranked.where(F.col("rank") <= per_customer).select("customer_id", "rank", "product_id", F.col("score").cast("bigint"))
+    return ranked.where(F.col("rank") <= per_customer).select("customer_id", "rank", "product_id", "score")
 
 
 def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Five products per customer that they have not bought, ranked by co-purchase with what they bought."""
-    return product_recommendations_df(*_t(spark, source_dir, "order_details", "order_headers"))
+    """Five products per customer that they have not bought, best-sellers of their main category first."""
+    return product_recommendations_df(*_t(spark, source_dir, "order_details", "order_headers", "products"))

@@ -97,3 +97,19 @@ def test_every_customer_gets_five_new_products(spark):
         own = sorted((r.rank, r.product_id) for r in got if r.customer_id == customer)
         assert [k for k, _ in own] == list(range(1, min(5, len(every - have)) + 1))
         assert not {p for _, p in own} & have and len({p for _, p in own}) == len(own)
+
+
+def test_recommendations_rank_the_whole_category(spark):
+    draw = random.Random(4)
+    kinds = {f"P{i:02}": "ab"[i % 2] for i in range(80)}
+    owned = {f"C{c}": set(draw.sample(sorted(kinds), draw.randint(1, 60))) for c in range(30)}
+    owned["C30"] = {p for p in kinds if kinds[p] == "a"} - {"P00", "P02"}
+    details = spark.createDataFrame([(c, p) for c, own in owned.items() for p in sorted(own)], "order_id string, product_id string")
+    headers = spark.createDataFrame([(c, c) for c in owned], "order_id string, customer_id string")
+    products = spark.createDataFrame([(p, k, None, None) for p, k in kinds.items()], "product_id string, category string, sub_category string, product_name string")
+    got = models.product_recommendations_df(details, headers, products).collect()
+    buyers = {p: n for p in kinds if (n := sum(p in own for own in owned.values()))}
+    for customer, own in owned.items():
+        main = max("ab", key=lambda k: (sum(kinds[p] == k for p in own), k))
+        best = sorted(buyers.keys() - own, key=lambda p: (kinds[p] != main, -buyers[p], p))[:5]
+        assert [(r.product_id, r.score) for r in sorted(got, key=lambda r: r.rank) if r.customer_id == customer] == [(p, buyers[p]) for p in best]
