@@ -160,17 +160,34 @@ def test_pieces_are_those_of_the_library_and_decode_exactly(spark, monkeypatch,
     encoded = pieces.encode_documents(docs, model)
     rows = pieces.decode_documents(encoded, model).collect()
     assert len(rows) == len(odd_rows())
+
+    def spelled(character):
+        return "".join(f"{library.piece_to_id(f'<0x{b:02X}>')}," for b in character.encode())
+
     for r in rows:
         assert r.decoded == (r.text or "")
-        # The library joins several spaces and takes the mark for a space; very long words are cut.
-        if r.doc_id not in (8, 14, 17):
-            assert r.ids == library.encode(r.text or "")
+        # The library takes the mark for a space. Another character without a piece shows how it spells those.
+        expected = "".join(f"{i}," for i in library.encode((r.text or "").replace("▁", "\ue000")))
+        assert "".join(f"{i}," for i in r.ids) == expected.replace(spelled("\ue000"), spelled("▁"))
+
+
+@pytest.mark.parametrize("lattice", [pieces.LATTICE_CHARACTERS, 40])
+def test_pieces_of_indented_and_unbroken_text(spark, monkeypatch, lattice):
+    import sentencepiece
+
+    monkeypatch.setattr(pieces, "LATTICE_CHARACTERS", lattice)
+    model = pieces.default_model()
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    unbroken = "".join("".join(sentences(3, 8)).split())
+    texts = ["a  b", "def f():\n        return  1\n" + " " * 70, "http://site.test/" + "understanding-" * 20, unbroken, "梦ゼ벨" * 50, " "]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert {r.text: r.ids for r in pieces.encode_documents(docs, model).collect()} == {t: library.encode(t) for t in texts}
 
 
 def test_unigram_pieces_follow_the_best_path(spark):
     scores = {"a": -1.0, "b": -1.5, "ab": -2.25, "ba": -2.75, "aba": -3.25, " ": -0.5, " a": -1.25}
     table = [(i, p, s, False) for i, (p, s) in enumerate(scores.items())] + [(100 + i, f"<0x{i:02X}>", -9.0, True) for i in range(256)]
-    found = ["ab", " aba", "abab", "babaab", "aéb"]
+    found = ["ab", " aba", "abab", "babaab", "aéb", "abbaé ab" * 20]
     frame = spark.createDataFrame([(i, w, 1) for i, w in enumerate(found)], "hash long, word string, n long")
 
     def best(word):
