@@ -527,7 +527,7 @@ def yoy_growth_by_category_df(order_details: DataFrame, order_headers: DataFrame
         F.col("year").cast("int").alias("year"),
         F.col("__s").cast("double").alias("sales"),
         F.col("__p").cast("double").alias("prev_sales"),
-        F.when(F.col("__p") != 0, (F.col("__s") / F.col("__p")).cast("double") - 1).alias("growth"),
+        F.when(F.col("__p") != 0, F.col("__s").cast("double") / F.col("__p").cast("double") - 1).alias("growth"),
     )
 
 
