@@ -11,8 +11,9 @@ documents beside them. Rows lie in the order of the document ids.
   therefore touches only some pages of some columns.
 
 Texts are cut at white space, and each distinct word is encoded once for as long as
-the worker remembers it. This needs a tokenizer that drops white space and lets no
-token span it. Words of a long text are handled block by block.
+the worker remembers it. This needs a tokenizer that drops white space, ignores the
+case of letters and has no token of both letters and marks. Words of a long text are
+handled block by block.
 """
 
 from __future__ import annotations
@@ -40,8 +41,9 @@ END_ID = 2
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
 # Words that a worker remembers, and their greatest length.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 700_000
 KNOWN_WORD_CHARS = 100
+MARKS = ".,;:!?"
 
 
 class WordEncoder:
@@ -52,15 +54,22 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
 
     def spell(self, words: list[str]) -> list[bytes]:
-        """The ids of each word as 32-bit integers."""
+        """The ids of each word as 32-bit integers; marks after a letter are encoded apart from it."""
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         known = self.known
-        new = [w for w in words if w not in known]
-        found = dict(zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True))
-        found = {w: array("i", e.ids).tobytes() for w, e in found.items()}
-        spelled = [found[w] if w in found else known[w] for w in words]
-        known.update((w, ids) for w, ids in found.items() if len(w) <= KNOWN_WORD_CHARS)
+        spelled = [known.get(w) for w in words]
+        stems = {k: words[k].rstrip(MARKS) for k, ids in enumerate(spelled) if ids is None}
+        stems = {k: stem if stem[-1:].isalpha() else words[k] for k, stem in stems.items()}
+        ends = {k: words[k][len(stem) :] for k, stem in stems.items()}
+        new = list({*stems.values(), *ends.values()} - known.keys())
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        known.update((w, array("i", e.ids).tobytes()) for w, e in zip(new, found, strict=True))
+        for k, stem in stems.items():
+            spelled[k] = known[stem] + known[ends[k]]
+        for w in new:
+            if len(w) > KNOWN_WORD_CHARS:
+                del known[w]
         return spelled
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -68,15 +77,17 @@ class WordEncoder:
         ids, lengths = [], np.zeros(len(texts), np.int64)
         for part, owner in _parts(texts):
             words = pc.ascii_split_whitespace(part)
-            per_text = np.diff(words.offsets.to_numpy())
+            first_words = words.offsets.to_numpy()
             words = words.flatten().dictionary_encode()
-            spelled = self.spell(words.dictionary.to_pylist())
-            size = np.fromiter(map(len, spelled), np.int64, len(spelled)) // 4
-            first, at = np.cumsum(size) - size, words.indices.to_numpy()
-            ends = np.concatenate([[0], np.cumsum(size[at])])
-            places = np.arange(ends[-1]) + np.repeat(first[at] - ends[:-1], size[at])
-            ids.append(np.frombuffer(b"".join(spelled), np.int32)[places])
-            np.add.at(lengths, owner, np.diff(ends[np.concatenate([[0], np.cumsum(per_text)])]))
+            # Control tokens, which have a bar, are recognised in lower case only.
+            as_written = pc.match_substring(words.dictionary, "|")
+            spellings = pc.if_else(as_written, words.dictionary, pc.ascii_lower(words.dictionary))
+            spelled = self.spell(spellings.to_numpy(zero_copy_only=False).tolist())
+            ends = np.cumsum([0, *map(len, spelled)]) // 4
+            spelled = pa.array(np.frombuffer(b"".join(spelled), np.int32))
+            found = pa.ListArray.from_arrays(ends.astype(np.int32), spelled).take(words.indices)
+            ids.append(found.values.to_numpy())
+            np.add.at(lengths, owner, np.diff(found.offsets.to_numpy()[first_words]))
         return np.concatenate([np.zeros(0, np.int32), *ids]), lengths
 
 
