@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
@@ -125,13 +126,13 @@ def whiten_distinct(vectors: DataFrame, model: Whitening) -> DataFrame:
                 whitened = differences.astype(np.float64) / model.n @ model.axes / np.sqrt(model.variances)
                 offsets = np.arange(batch.num_rows + 1, dtype=np.int32) * whitened.shape[1]
                 lists = pa.ListArray.from_arrays(offsets, pa.array(whitened.ravel()))
-                deviation = pa.array(_squares(differences).tolist(), pa.int64())
+                deviation = pa.array(map(Decimal, _squares(differences).tolist()), pa.decimal128(38, 0))
                 yield pa.RecordBatch.from_arrays(
                     [*batch.columns, deviation, lists], [*batch.schema.names, "deviation", "whitened"]
                 )
 
     fields = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in vectors.schema.fields)
-    return vectors.mapInArrow(apply, f"{fields}, deviation long, whitened array<double>")
+    return vectors.mapInArrow(apply, f"{fields}, deviation decimal(38,0), whitened array<double>")
 
 
 def whiten(
@@ -143,8 +144,7 @@ def whiten(
 ) -> tuple[DataFrame, Whitening | None]:
     """Add the struct ``into`` to every row: ``whitened`` (one value per component) and ``deviation``.
 
-    ``deviation`` is the exact sum of ``(n * x - sums)**2`` over the dimensions; the
-    job fails if it exceeds 64 bits. Rows without a vector or with a null or
+    ``deviation`` is the exact sum of ``(n * x - sums)**2`` over the dimensions. Rows without a vector or with a null or
     non-finite entry are left out, as are those of another width than most
     distinct vectors have. Each distinct vector counts once in the fit, or once per row with
     ``weigh_by_rows``. Components without any variance are not returned, so
@@ -160,7 +160,7 @@ def whiten(
     widths = distinct.groupBy(F.size("x").alias("width")).agg(F.count("*").alias("n"), F.sum("n_rows").alias("n_rows"))
     width = widths.orderBy(F.desc("n"), F.desc("width")).first()
     if width is None:
-        result = "struct<whitened: array<double>, deviation: bigint>"
+        result = "struct<whitened: array<double>, deviation: decimal(38,0)>"
         return usable.where("false").drop(x).withColumn(into, F.lit(None).cast(result)), None
     distinct = distinct.where(F.size("x") == width.width)
     model = fit(distinct, components)
@@ -184,7 +184,7 @@ def embedding_components(spark: SparkSession, folder: str) -> DataFrame:
         "vec_id",
         (F.col("at") + 1).alias("component"),
         F.lit(0 if model is None else model.n).cast("long").alias("n"),
-        "deviation",
+        F.col("deviation").cast("long").alias("deviation"),
         "whitened",
         F.get(F.lit(explained).cast("array<double>"), F.col("at")).alias("explained"),
         F.lit(0.0 if model is None else model.identity_error).alias("identity_error"),
