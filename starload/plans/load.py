@@ -34,6 +34,7 @@ from starload.plans import retail
 from starload.plans.star import fact_key_check_df
 from starload.session import checkpoint_root
 from starload.sources import fs
+from starload.sources.documents import file_records
 from starload.sources.landing import (
     SnapshotError,
     infer_schema,
@@ -43,8 +44,6 @@ from starload.sources.landing import (
     normalized_fields,
     chosen_runs,
     parse_day,
-    parse_envelopes,
-    read_bodies_matching,
     run_patterns,
     typed_field,
 )
@@ -84,13 +83,13 @@ def choose_snapshot_files(spark: SparkSession, raw_root: str, day: dt.date) -> D
     return latest_snapshot(list_raw_files(spark, raw_root, day)).select("entity", "snapshot_time", "location", "path")
 
 
-def entity_schema(spark: SparkSession, entity: str, bodies: DataFrame) -> StructType:
+def entity_schema(spark: SparkSession, entity: str, bodies: DataFrame, more: DataFrame | None = None) -> StructType:
     """The declared schema; for customers, extra fields found in the records are added (inferred)."""
     declared = retail.ENTITY_SCHEMAS[entity]
     if entity != "customers":
         return declared
     try:
-        found = infer_schema(spark, bodies)
+        found = infer_schema(spark, bodies, more=more)
     except SnapshotError:
         return declared
     names = set(declared.fieldNames())
@@ -111,14 +110,11 @@ def _in_parallel(tasks: dict, workers: int = 6) -> dict:
 
 def _stage_entity(spark: SparkSession, entity: str, patterns: list[str], work: str) -> tuple[str, list[str]]:
     try:
-        bodies = read_bodies_matching(spark, patterns)
+        records, bodies, more = file_records(spark, patterns)
     except AnalysisException as err:
         return "", [f"{entity}: {str(err).splitlines()[0]}"]
-    schema = entity_schema(spark, entity, bodies)
-    # Each body is parsed once; file-level columns are computed before the
-    # explode, since expressions beside a generator run once per generated row.
-    checked = parse_envelopes(bodies, keep=["location"])
-    recs = checked.select("location", F.col("problem").alias("__problem"), F.explode_outer("data").alias("record"))
+    schema = entity_schema(spark, entity, bodies, more)
+    recs = records.withColumnRenamed("problem", "__problem")
     typed = recs.select(
         "location",
         "__problem",

@@ -34,6 +34,8 @@ from starload.functions.names import normalized_name_expr
 from starload.session import stored
 
 RAW_FOLDER = "raw_data"
+# Larger files are read by several tasks each.
+WHOLE_FILE_BYTES = 32 << 20
 _RELATIVE = r"(raw_data/[^/]+/year=[0-9]{4}/month=[0-9]{2}/day=[0-9]{2}/.*)$"
 _GLOB_CHARS = re.compile(r"([\\\[\]{}*?])")
 
@@ -140,10 +142,16 @@ def literal_path(path: str) -> str:
     return _GLOB_CHARS.sub(r"\\\1", path)
 
 
-def read_bodies_matching(spark: SparkSession, patterns: list[str]) -> DataFrame:
-    """Read whole files matching glob patterns (recursively): one row per file with location and body."""
+def read_bodies_matching(spark: SparkSession, patterns: list[str]) -> tuple[DataFrame, list[str]]:
+    """Whole files matching glob patterns (recursively), one row each with location and body, and the larger files.
+
+    Files of more than ``WHOLE_FILE_BYTES`` are not read here; their locations are for
+    ``sources.documents``, which reads a file in parallel.
+    """
     raw = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(patterns)
-    return raw.select(F.col("path").alias("location"), F.col("content").cast("string").alias("body"))
+    large = [r["path"] for r in raw.where(F.col("length") > WHOLE_FILE_BYTES).select("path").collect()]
+    small = raw.where(F.col("length") <= WHOLE_FILE_BYTES)
+    return small.select(F.col("path").alias("location"), F.col("content").cast("string").alias("body")), large
 
 
 def latest_snapshot(files: DataFrame) -> DataFrame:
@@ -215,15 +223,20 @@ def _type_for(kinds: set[str]) -> DataType:
     return StringType()
 
 
-def infer_schema(spark: SparkSession, bodies: DataFrame, body_col: str = "body") -> StructType:
+def infer_schema(
+    spark: SparkSession, bodies: DataFrame, body_col: str = "body", more: DataFrame | None = None
+) -> StructType:
     """Infer a schema in normalised names from the records' JSON value kinds.
 
+    ``more`` has VARIANT records beside those in the bodies.
+
     Whole numbers give bigint, other numbers double, mixed number and text
     give string, as JSON inference does. Fields keep the order in which the
     records list them. Only the small set of (field, kind) pairs reaches the
     driver.
     """
     records = parse_envelopes(bodies, body_col, keep=[]).select(F.explode("data").alias("record"))
+    records = records if more is None else records.unionByName(more.select("record"))
     kinds: dict[str, set[str]] = {}
     for row in field_kinds(records).collect():
         kinds.setdefault(row["field"], set()).add(row["kind"])
@@ -315,15 +328,16 @@ def read_snapshot(
     runs = chosen_runs(list_raw_files(spark, root, day).where(F.col("entity") == entity))
     if not runs:
         raise SnapshotError(f"{entity}: no files for {day.isoformat()}")
-    bodies = read_bodies_matching(spark, [p for r in runs for p in run_patterns(root, r)])
-    parsed = parse_envelopes(bodies, keep=["location"])
-    problems = parsed.where(F.col("problem").isNotNull()).select("location", "problem").collect()
+    from starload.sources.documents import file_records
+
+    records, bodies, more = file_records(spark, [p for r in runs for p in run_patterns(root, r)])
+    problems = records.where(F.col("problem").isNotNull()).select("location", "problem").distinct().collect()
     if problems:
         raise SnapshotError(
             f"{entity}: invalid files: " + "; ".join(f"{r['location']} ({r['problem']})" for r in problems)
         )
-    schema = schema or infer_schema(spark, bodies)
-    return typed_columns(parsed.select(F.explode("data").alias("record")), schema)
+    schema = schema or infer_schema(spark, bodies, more=more)
+    return typed_columns(records.where(F.col("record").isNotNull()), schema)
 
 
 def parse_envelopes(df: DataFrame, body_col: str = "body", keep: list[str] | None = None) -> DataFrame:
