@@ -16,7 +16,8 @@ from starload.plans import retail
 from starload.plans.load import split_fact
 from starload.plans.raw_files import read_landed
 from starload.plans.snapshots import LAST_DAY, landed_entity
-from starload.session import shared_work_dir
+from starload.session import shared_work_dir, stored
+from starload.sources.months import merge_months
 from starload.sources.operational import ENTITIES, read_source_table, source_entities
 from starload.sources.tables import read_table, write_table
 
@@ -62,3 +63,13 @@ def fact_upsert(spark: SparkSession, source_dir: str, location: str | None = Non
     good2, _ = split_fact(retail.build_star(source_entities(spark, source_dir))["fact_orders"])
     check_unique_keys(good2, ["row_id"], "fact source")
     return merge_into(spark, good2, location, ["row_id"])
+
+
+def fact_month_merge(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
+    """``fact_upsert`` on a fact stored by order month: what the second merge did to each month."""
+    location = location or f"{shared_work_dir(spark, 'fact-months')}/fact_orders"
+    first, _ = split_fact(retail.build_star(landed_day_entities(spark, source_dir))["fact_orders"])
+    merge_months(spark, location, stored(first, "fact"), ["row_id"], "order_date")
+    second, _ = split_fact(retail.build_star(source_entities(spark, source_dir))["fact_orders"])
+    report = merge_months(spark, location, stored(second, "fact"), ["row_id"], "order_date")
+    return report.withColumnRenamed("month", "order_month")
