@@ -1,6 +1,6 @@
 """Command line for the batch jobs (run with ``spark-submit`` or ``python -m starload.cli``).
 
-    python -m starload.cli load-day <raw_root> <table_root> <YYYY-MM-DD>
+    python -m starload.cli load-day <raw_root> <table_root> <YYYY-MM-DD> [--changes]
     python -m starload.cli extract <source> <raw_root> <run time, ISO with zone>
     python -m starload.cli publish <table_root> <database>
     python -m starload.cli old-versions <table_root> <versions to keep>
@@ -8,6 +8,7 @@
 
 The source of an extraction is a folder of Parquet exports, a ``jdbc:`` address,
 or an ``http(s)://`` address under which each entity's name gives its records.
+``--changes`` records what the load changes in the fact and refreshes the sales summary.
 ``old-versions`` lists the folders that nothing needs any more; it removes none.
 
 A missing or invalid day exits with status 1 before any Spark work starts.
@@ -44,8 +45,13 @@ def main(argv: list[str] | None = None) -> int:
         from starload.session import build_session
 
         spark = build_session("starload-load-day")
-        for row in load_day(spark, args[1], args[2], day).collect():
+        record = "--changes" in args[4:]
+        for row in load_day(spark, args[1], args[2], day, record_changes=record).collect():
             log.info("%s: %d rows", row["table_name"], row["row_count"])
+        if record:
+            from starload.plans.changes import refresh_sales_summary
+
+            refresh_sales_summary(spark, args[2])
         return 0
     if args[0] == "stream-load":
         if len(args) < 4:

@@ -31,6 +31,7 @@ from pyspark.sql.types import StructField, StructType
 
 from starload.operators.merge import upsert
 from starload.plans import retail
+from starload.plans.changes import CHANGES, write_with_changes
 from starload.plans.star import fact_key_check_df
 from starload.session import checkpoint_root
 from starload.sources import fs
@@ -215,13 +216,15 @@ def load_entities(
     table_root: str,
     work: str | None = None,
     base: dict | None = None,
+    record_changes: bool = False,
 ) -> DataFrame:
     """Build the star from entity DataFrames and upsert it under ``table_root``; returns row counts.
 
     ``base`` (table -> version, from ``current_versions``) merges onto those
     earlier versions instead of the current ones: reloading the most recent
     day onto the state before its first load gives the same tables as one
-    load of its final snapshot.
+    load of its final snapshot. ``record_changes`` also keeps what changes in
+    the fact (see ``plans.changes``).
     """
     root = table_root.rstrip("/")
     own_work = work is None
@@ -243,7 +246,11 @@ def load_entities(
         write_table(quarantined, f"{root}/fact_quarantine")
         # ``good`` holds no null or repeated row_id by construction, so the merge is safe.
         fact_path = f"{root}/fact_orders"
-        write_table(upsert(_target(spark, fact_path, base, "fact_orders"), good, ["row_id"]), fact_path)
+        merged = upsert(_target(spark, fact_path, base, "fact_orders"), good, ["row_id"])
+        if record_changes:
+            write_with_changes(merged, good, fact_path, f"{root}/{CHANGES}", ["row_id"], whole=base is not None)
+        else:
+            write_table(merged, fact_path)
         return table_counts(spark, table_root)
     finally:
         if own_work and fs.exists(spark, work):
@@ -257,17 +264,18 @@ def load_day(
     day: str | dt.date,
     work_root: str | None = None,
     base: dict | None = None,
+    record_changes: bool = False,
 ) -> DataFrame:
     """Load one day's latest raw snapshots into the star under ``table_root``.
 
     Returns one row per written table with its row count afterwards. See
-    ``load_entities`` for ``base``.
+    ``load_entities`` for ``base`` and ``record_changes``.
     """
     day = day if isinstance(day, dt.date) else parse_day(day)
     work = _work_folder(spark, work_root)
     try:
         staged = stage_snapshot(spark, raw_root, day, work)
-        result = load_entities(spark, read_staged(spark, staged), table_root, work=work, base=base)
+        result = load_entities(spark, read_staged(spark, staged), table_root, work, base, record_changes)
         result = spark.createDataFrame(result.collect(), result.schema)
     finally:
         if fs.exists(spark, work):

@@ -41,6 +41,16 @@ def version_path(path: str, version: int) -> str:
     return f"{path.rstrip('/')}/v={version:06d}"
 
 
+def committed_versions(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of all committed versions of the table, rising."""
+    return [v for v in _versions(spark, path) if fs.exists(spark, f"{version_path(path, v)}/_SUCCESS")]
+
+
+def next_version(spark: SparkSession, *paths: str) -> int:
+    """A number above every version folder of the tables, committed or not."""
+    return max((v for path in paths for v in _versions(spark, path)), default=0) + 1
+
+
 def current_version(spark: SparkSession, path: str) -> int | None:
     """The highest committed version of the table, or None when it holds none."""
     for v in reversed(_versions(spark, path)):
@@ -61,15 +71,14 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     return spark.read.parquet(version_path(path, v))
 
 
-def write_table(df: DataFrame, path: str) -> int:
-    """Write ``df`` as the table's next version and return its number.
+def write_table(df: DataFrame, path: str, version: int | None = None) -> int:
+    """Write ``df`` as the table's next version, or as a given later one, and return its number.
 
     The version number is above every folder present, committed or not, so
     a rerun never writes into the remains of an interrupted write.
     """
     spark = df.sparkSession
-    found = _versions(spark, path)
-    version = (found[-1] + 1) if found else 1
+    version = version or next_version(spark, path)
     df.write.mode("errorifexists").parquet(version_path(path, version))
     if not fs.exists(spark, f"{version_path(path, version)}/_SUCCESS"):
         raise RuntimeError(f"{path}: version {version} has no _SUCCESS file; tables need that marker switched on")
@@ -80,8 +89,7 @@ def superseded_versions(spark: SparkSession, path: str, keep: int) -> list[str]:
     """Folders of the table's versions beyond the latest ``keep`` committed ones, for an operator to remove."""
     if keep < 1:
         raise ValueError("at least the current version must be kept")
-    committed = [v for v in _versions(spark, path) if fs.exists(spark, f"{version_path(path, v)}/_SUCCESS")]
-    kept = committed[-keep:]
+    kept = committed_versions(spark, path)[-keep:]
     return [version_path(path, v) for v in _versions(spark, path) if kept and v < kept[0]]
 
 
