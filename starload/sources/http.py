@@ -6,8 +6,9 @@ a timeout. An error status, a timeout or a network error fails the task and
 the job, naming the URL. ``read_http_json`` then checks every document is a
 ``{"data": [...]}`` envelope (failing with the URLs that are not) and turns
 the records into typed rows with normalised names. The fetched documents
-are checkpointed once, so every later step reads the same bytes and no
-request is repeated.
+are stored once, so every later step reads the same bytes and no
+request is repeated. A document may have up to 128 MB; larger ones are landed
+with ``sources.responses`` and read with ``sources.documents``.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from pyspark.sql.types import StructType
 
+from starload.session import stored
 from starload.sources.landing import SnapshotError, infer_schema, parse_envelopes, typed_columns
 
 
@@ -80,7 +82,7 @@ def read_http_json(
     spark: SparkSession, urls: list[str], schema: StructType | None = None, timeout: float = 60.0
 ) -> DataFrame:
     """Records of all fetched envelopes as rows; fails naming any URL whose document is not an envelope."""
-    docs = fetch_documents(spark, urls, timeout).checkpoint(eager=True)
+    docs = stored(fetch_documents(spark, urls, timeout), "responses")
     parsed = parse_envelopes(docs, keep=["url"])
     bad = parsed.where(F.col("problem").isNotNull()).select("url", "problem").collect()
     if bad:
