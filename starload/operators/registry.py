@@ -44,7 +44,7 @@ def register_members(
         # One member per wanted key, the least in the order of its attributes, if the key is still free.
         member = F.struct(*attributes)
         first = waiting.groupBy("__wanted").agg(F.min(member).alias("__first"))
-        free = first.join(register.select(F.col(key).alias("__wanted")), "__wanted", "left_anti")
+        free = first.where("__wanted IS NOT NULL").join(register.select(F.col(key).alias("__wanted")), "__wanted", "left_anti")
         settled = stored(free.select("__first.*", F.col("__wanted").alias(key)), "keys")
         register = stored(register.unionByName(settled), "register")
         done = settled.select(*attributes, F.lit(True).alias("__done"))

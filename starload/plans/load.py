@@ -29,7 +29,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from starload.functions.keys import surrogate_key
 from starload.operators.merge import upsert
+from starload.operators.registry import register_members
 from starload.plans import retail
 from starload.plans.changes import CHANGES, write_with_changes
 from starload.plans.star import fact_key_check_df
@@ -199,15 +201,28 @@ def split_fact(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, quarantined
 
 
-def check_keys(spark: SparkSession, star: dict[str, DataFrame], root: str, base: dict | None = None) -> None:
-    """Refuse members whose surrogate key another member has, among the new ones and those already stored."""
+def settle_keys(
+    spark: SparkSession, star: dict[str, DataFrame], root: str, base: dict | None = None
+) -> dict[str, DataFrame]:
+    """Give members whose derived key another member has a key of their own, for good.
+
+    The stored dimensions are the register of keys. Where a key clashes, or did in an earlier load, the
+    dimension in ``star`` is replaced by one with settled keys. Returns, per key
+    column, the members whose key is not the derived one.
+    """
+    own = {}
     for name, key, attrs in SURROGATE_KEYS:
-        members = star[name].select(key, *attrs)
-        stored = _target(spark, f"{root}/{name}", base, name)
-        members = members if stored is None else members.unionByName(stored.select(key, *attrs))
-        shared = members.distinct().groupBy(key).count().where("count > 1").limit(5).collect()
-        if shared:
-            raise ValueError(f"{name}: different members share a key: " + ", ".join(str(r[key]) for r in shared))
+        members = star[name].select(*attrs, key)
+        target = _target(spark, f"{root}/{name}", base, name)
+        register = None if target is None else target.select(*attrs, key)
+        every = members if register is None else members.unionByName(register)
+        moved = F.col(key) != surrogate_key(*attrs)
+        clashes = every.distinct().groupBy(key).agg(F.count("*").alias("n"), F.max(moved).alias("moved"))
+        if not clashes.where("n > 1 OR moved").isEmpty():
+            settled = register_members(register, members, attrs, key=key)
+            star[name] = settled.select(*star[name].columns)
+            own[key] = settled.where(moved)
+    return own
 
 
 def load_entities(
@@ -231,7 +246,10 @@ def load_entities(
     work = work or _work_folder(spark, None)
     try:
         star = retail.build_star(entities)
-        check_keys(spark, star, root, base)
+        own_keys = settle_keys(spark, star, root, base)
+        if own_keys:
+            lines = (entities[e] for e in ("order_details", "shipping", "orders", "returned"))
+            star["fact_orders"] = retail.build_order_fact(*lines, own_keys)
         # The four dimensions are independent; all are written before the fact.
         _in_parallel(
             {

@@ -18,9 +18,11 @@ dimensions, and keys stay the same across days and reruns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
 
 from starload.operators.dimensions import attach_key, flag_exists, natural_dimension, surrogate_dimension
+from starload.operators.joins import null_safe_join
 
 LOCATION_ATTRS = ["city", "state", "country", "region"]
 PROFILE_ATTRS = ["order_priority", "market", "ship_mode"]
@@ -156,13 +158,24 @@ def flag_returned(lines: DataFrame, returned: DataFrame) -> DataFrame:
 
 
 def build_order_fact(
-    order_details: DataFrame, shipping: DataFrame, orders: DataFrame, returned: DataFrame
+    order_details: DataFrame,
+    shipping: DataFrame,
+    orders: DataFrame,
+    returned: DataFrame,
+    own_keys: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
-    """The order-line fact with surrogate keys, dates, measures and the returned flag."""
+    """The order-line fact with surrogate keys, dates, measures and the returned flag.
+
+    ``own_keys`` has, per key column, the few members whose key is not derived from their attributes.
+    """
     lines = join_order_lines(order_details, shipping, orders)
     lines = flag_returned(lines, returned)
     lines = attach_key(lines, LOCATION_ATTRS, "location_key")
     lines = attach_key(lines, PROFILE_ATTRS, "profile_key")
+    for key, members in (own_keys or {}).items():
+        attrs = LOCATION_ATTRS if key == "location_key" else PROFILE_ATTRS
+        lines = null_safe_join(lines, members.withColumnRenamed(key, "__own"), attrs, "left")
+        lines = lines.withColumn(key, F.coalesce("__own", key)).drop("__own")
     return lines.select(*FACT_COLUMNS)
 
 

@@ -66,6 +66,8 @@ class HttpFilesWriter(DataSourceWriter):
                     with system.open_output_stream(hidden) as out:
                         while part := response.read(BUFFER_BYTES):
                             out.write(part)
+                    if getattr(response, "length", None):
+                        raise RuntimeError("the connection closed early")
             except Exception as err:  # any failure is reported for its entity once all addresses were tried
                 error = str(err)
                 _remove(folder, hidden)

@@ -41,7 +41,8 @@ def test_one_run_in_both_layouts_is_read_whole(spark, tmp_path):
     assert {r.customer_id for r in rows} == {"C1", "C2"}
 
 
-def test_a_shared_key_stops_the_load_before_anything_is_written(spark, tmp_path, monkeypatch):
+def test_members_that_share_a_key_load_with_keys_of_their_own(spark, tmp_path, monkeypatch):
+    write_day(f"{tmp_path}/raw", "2024-03-05", DAY1)
     build = load.retail.build_star
 
     def collide(entities):
@@ -49,10 +50,11 @@ def test_a_shared_key_stops_the_load_before_anything_is_written(spark, tmp_path,
         return star | {"dim_location": star["dim_location"].withColumn("location_key", F.lit(7).cast("long"))}
 
     monkeypatch.setattr(load.retail, "build_star", collide)
-    write_plain(f"{tmp_path}/raw", "2024-03-05", DAY1)
-    with pytest.raises(ValueError, match="dim_location"):
-        load_day(spark, f"{tmp_path}/raw", f"{tmp_path}/star", "2024-03-05")
-    assert not os.path.exists(f"{tmp_path}/star")
+    load_day(spark, f"{tmp_path}/raw", f"{tmp_path}/star", "2024-03-05")
+    star = read_star(spark, f"{tmp_path}/star")
+    assert star["dim_location"].select("location_key").distinct().count() == star["dim_location"].count() == 2
+    cities = star["fact_orders"].join(star["dim_location"], "location_key").select("row_id", "city").collect()
+    assert {r.row_id: r.city for r in cities} == {1: "Lyon", 2: "Lyon", 3: "Singapore"}
 
 
 def test_invalid_files_are_listed_and_valid_ones_pass_on(spark, tmp_path):
