@@ -97,13 +97,16 @@ def host_rates(measured: DataFrame, host: str, rules: str = "rules") -> DataFram
     return hosts.withColumn("failure_rate", shrunk)
 
 
-def with_verdicts(measured: DataFrame, host: str, rules: str = "rules", into: str = "kept") -> DataFrame:
+def with_verdicts(
+    measured: DataFrame, host: str, rules: str = "rules", into: str = "kept", counted: DataFrame | None = None
+) -> DataFrame:
     """Add the verdict ``into``: neither the document nor its host failed.
 
-    ``measured`` is read twice, so it should be a stored table. Documents
-    without a host are judged on their own.
+    The failures of hosts are taken from ``counted``, which has the columns ``host`` and
+    ``rules`` of the same rows, by default from ``measured``. It is read several times, so it
+    should be a stored table. Documents without a host are judged on their own.
     """
-    bad = host_rates(measured, host, rules).where(F.col("failure_rate") > MAX_HOST_FAILURE_RATE)
+    bad = host_rates(measured if counted is None else counted, host, rules).where(F.col("failure_rate") > MAX_HOST_FAILURE_RATE)
     bad = small_side(bad.select(F.col("host").alias("bad_host")), BROADCAST_HOSTS)
     others = [F.col(f"m.`{c}`") for c in measured.columns if c.lower() != into.lower()]
     joined = measured.alias("m").join(bad, F.col(f"m.`{host}`") == F.col("bad_host"), "left")
@@ -113,7 +116,10 @@ def with_verdicts(measured: DataFrame, host: str, rules: str = "rules", into: st
 def passing_documents(docs: DataFrame, text: str = "text", host: str = "source") -> DataFrame:
     """The rows of ``docs`` that pass the rules, with the columns of ``docs``."""
     rules, kept = free_name(docs, "rules"), free_name(docs, "kept")
-    judged = with_verdicts(stored(measure(docs, text, rules), "host-rules"), host, rules, kept)
+    measured = measure(docs, text, rules)
+    # Measuring the texts again costs less than a second copy of them.
+    counted = stored(measured.select(F.col(f"`{host}`"), rules), "host-rules")
+    judged = with_verdicts(measured, host, rules, kept, counted)
     return judged.where(F.col(kept)).select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
