@@ -144,10 +144,10 @@ def whiten(
 ) -> tuple[DataFrame, Whitening | None]:
     """Add the struct ``into`` to every row: ``whitened`` (one value per component) and ``deviation``.
 
-    ``deviation`` is the exact sum of ``(n * x - sums)**2`` over the dimensions. Rows without a vector or with a null or
-    non-finite entry are left out, as are those of another width than most
-    distinct vectors have. Each distinct vector counts once in the fit, or once per row with
-    ``weigh_by_rows``. Components without any variance are not returned, so
+    ``deviation`` is the exact sum of ``(n * x - sums)**2`` over the dimensions.
+    Rows without a vector or with a null or non-finite entry are left out, as are
+    those of another width than most distinct vectors have. Each distinct vector
+    counts once in the fit, or once per row with ``weigh_by_rows``. Components without any variance are not returned, so
     equal vectors alone give an empty array. Without usable rows there is no model.
     """
     spark = rows.sparkSession
