@@ -178,6 +178,69 @@ def envelope_roundtrip(spark: SparkSession, source_dir: str, max_records: int =
     return envelope_roundtrip_df(read_source_table(spark, source_dir, "order_details"), max_records)
 
 
+def run_reconciliation_df(landed: DataFrame, manifests: DataFrame) -> DataFrame:
+    run = ["run_at", "entity"]
+    reports = manifests.groupBy(*run).agg(
+        F.every(F.col("status").eqNullSafe("ok")).alias("all_ok"), F.sum("records").alias("reported_records")
+    )
+    named = manifests.select(F.explode("files").alias("path"), F.struct(*run).alias("run")).where("path IS NOT NULL")
+    named = named.groupBy("path").agg(F.collect_set("run").alias("named_by"))
+    day, time = F.col("snapshot_day"), F.col("snapshot_time")
+    parts = [F.year(day), F.month(day), F.dayofmonth(day), *(F.substring(time, k, 2).cast("int") for k in (1, 3, 5))]
+    own_run = F.struct(F.try_make_timestamp(*parts, F.lit("UTC")).alias("run_at"), "entity")
+    files = raw_file_catalog_df(landed).select("path", "valid", "records", own_run.alias("own_run"))
+    # One row per path, landed or named; it counts for every run that names it and for the run that its name tells.
+    paths = files.join(named, "path", "full").withColumn("named_by", F.coalesce("named_by", F.array().cast(named.schema["named_by"].dataType)))
+    stray = F.col("own_run.run_at").isNotNull() & ~F.array_contains("named_by", F.col("own_run"))
+    runs = F.concat(
+        F.transform("named_by", lambda r: F.struct(r.alias("run"), F.lit(True).alias("named"))),
+        F.when(stray, F.array(F.struct(F.col("own_run").alias("run"), F.lit(False).alias("named")))).otherwise(F.array()),
+    )
+    counted = paths.select("valid", "records", F.explode(runs).alias("r")).select("r.run.*", "r.named", "valid", "records")
+    counts = counted.groupBy(*run).agg(
+        F.count_if("named").alias("listed_files"),
+        F.count_if(F.col("named") & F.col("valid").isNull()).alias("missing_files"),
+        F.count_if(F.col("named") & ~F.col("valid")).alias("invalid_files"),
+        F.count_if(~F.col("named")).alias("unlisted_files"),
+        F.sum(F.when(F.col("named"), F.col("records"))).alias("landed_records"),
+    )
+    numbers = ["listed_files", "missing_files", "invalid_files", "unlisted_files", "landed_records"]
+    both = reports.join(counts, run, "full").na.fill(0, numbers)
+    return both.select(*run, "all_ok", *numbers[:4], "reported_records", "landed_records")
+
+
+def run_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per extraction run and entity, what its reports say against the files in storage.
+
+    Counts files that are named but missing or damaged, files of the run that no
+    report of it names, and records as reported and as found. Files whose path tells no run are left out
+    unless a report names them.
+    """
+    return run_reconciliation_df(read_landed(spark, source_dir), read_source_table(spark, source_dir, "run_manifests"))
+
+
+RUN_RECONCILIATION_SQL = """
+WITH f AS (SELECT path, regexp_extract(path, 'raw_data/([^/]+)/', 1) AS entity,
+                  CAST(strptime(regexp_extract(path, 'year=([0-9]{4})/', 1) || regexp_extract(path, 'month=([0-9]{2})/', 1)
+                       || regexp_extract(path, 'day=([0-9]{2})/', 1) || regexp_extract(path, '_([0-9]{6})_[^/]*$', 1),
+                       '%Y%m%d%H%M%S') AS TIMESTAMPTZ) AS run_at,
+                  CASE WHEN try(json(body)) IS NOT NULL AND json_type(json_extract(body, '$.data')) = 'ARRAY'
+                       THEN json_array_length(json_extract(body, '$.data')) END AS n
+           FROM landing_files),
+     l AS (SELECT DISTINCT run_at, entity, path FROM (SELECT run_at, entity, unnest(files) AS path FROM run_manifests)
+           WHERE path IS NOT NULL),
+     m AS (SELECT run_at, entity, bool_and(status = 'ok') AS all_ok, sum(records) AS reported FROM run_manifests GROUP BY ALL),
+     a AS (SELECT l.run_at, l.entity, count(*) AS listed, count(*) FILTER (f.path IS NULL) AS missing,
+                  count(*) FILTER (f.path IS NOT NULL AND f.n IS NULL) AS invalid, sum(f.n) AS n
+           FROM l LEFT JOIN f USING (path) GROUP BY ALL),
+     u AS (SELECT run_at, entity, count(*) AS unlisted FROM f ANTI JOIN l USING (run_at, entity, path) GROUP BY ALL),
+     k AS (SELECT run_at, entity FROM m UNION SELECT run_at, entity FROM f)
+SELECT run_at, entity, all_ok, coalesce(listed, 0) AS listed_files, coalesce(missing, 0) AS missing_files,
+       coalesce(invalid, 0) AS invalid_files, coalesce(unlisted, 0) AS unlisted_files,
+       CAST(reported AS BIGINT) AS reported_records, CAST(coalesce(n, 0) AS BIGINT) AS landed_records
+FROM k LEFT JOIN m USING (run_at, entity) LEFT JOIN a USING (run_at, entity) LEFT JOIN u USING (run_at, entity)
+"""
+
 ENVELOPE_ROUNDTRIP_SQL = "SELECT * FROM order_details"
 
 RAW_FILE_VALIDATION_SQL = """

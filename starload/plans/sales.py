@@ -626,3 +626,44 @@ SELECT c.segment, count(DISTINCT h.customer_id) AS customers, count(DISTINCT l.o
 FROM l JOIN h ON l.order_id = h.order_id LEFT JOIN c ON h.customer_id = c.customer_id
 GROUP BY c.segment
 """
+
+
+def open_order_backlog_df(order_headers: DataFrame, shipping: DataFrame) -> DataFrame:
+    placed = order_headers.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.min("order_date").alias("placed"))
+    sent = shipping.groupBy("order_id").agg(F.min("ship_date").alias("sent"), F.lit(True).alias("has_shipment"))
+    orders = placed.join(sent, "order_id", "left").where("has_shipment IS NULL OR sent IS NOT NULL")
+    # greatest() skips nulls, so orders without a shipment need the condition.
+    shipped = F.when(F.col("sent").isNotNull(), F.greatest("placed", "sent"))
+    days = orders.select(F.posexplode(F.array("placed", shipped)).alias("step", "day")).groupBy("day").agg(
+        F.count_if(F.col("step") == 0).alias("placed"), F.count_if(F.col("step") == 1).alias("shipped")
+    )
+    span = days.where("placed > 0").agg(F.sequence(F.min("day"), F.max("day")).alias("days"))
+    calendar = span.select(F.explode("days").alias("day"))
+    # One row a day is left, so the running total needs no partitions.
+    by_day = calendar.join(days, "day", "left").na.fill(0, ["placed", "shipped"])
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return by_day.select("day", "placed", "shipped", F.sum(F.col("placed") - F.col("shipped")).over(so_far).alias("open"))
+
+
+def open_order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders placed, shipped and still waiting on every day from the first order to the last.
+
+    An order counts once, from its earliest date to its earliest shipment. Orders
+    whose shipments all lack a date are left out, as nobody knows how long they waited.
+    """
+    return open_order_backlog_df(
+        read_source_table(spark, source_dir, "order_headers"), read_source_table(spark, source_dir, "shipping")
+    )
+
+
+OPEN_ORDER_BACKLOG_SQL = """
+WITH s AS (SELECT order_id, min(ship_date) AS sent FROM shipping GROUP BY order_id),
+     o AS (SELECT h.order_id, min(h.order_date) AS placed FROM order_headers h WHERE h.order_id IS NOT NULL GROUP BY h.order_id),
+     j AS (SELECT o.placed, CASE WHEN s.sent IS NOT NULL THEN greatest(s.sent, o.placed) END AS shipped
+           FROM o LEFT JOIN s USING (order_id) WHERE s.order_id IS NULL OR s.sent IS NOT NULL),
+     d AS (SELECT CAST(unnest(generate_series(min(placed), max(placed), INTERVAL 1 DAY)) AS DATE) AS day FROM j)
+SELECT day, (SELECT count(*) FROM j WHERE placed = day) AS placed,
+       (SELECT count(*) FROM j WHERE shipped = day) AS shipped,
+       (SELECT count(*) FROM j WHERE placed <= day AND (shipped IS NULL OR shipped > day)) AS open
+FROM d
+"""

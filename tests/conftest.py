@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["customers", "products", "order_headers", "shipping", "order_details", "returned", "landing_files"]
+TABLES = ["customers", "products", "order_headers", "shipping", "order_details", "returned", "landing_files", "run_manifests"]
 
 
 @pytest.fixture(scope="session")

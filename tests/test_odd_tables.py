@@ -8,7 +8,7 @@ import pytest
 from helpers import assert_same
 from test_oracles import _cases
 
-TABLES = ["customers", "products", "order_headers", "shipping", "order_details", "returned", "landing_files"]
+TABLES = ["customers", "products", "order_headers", "shipping", "order_details", "returned", "landing_files", "run_manifests"]
 
 
 @pytest.fixture(scope="module")
