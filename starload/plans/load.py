@@ -72,6 +72,8 @@ SOURCES = {
     "fact_orders": ["order_details", "orders", "returned", "shipping"],
     "fact_quarantine": ["order_details", "orders", "returned", "shipping"],
 }
+# Marks dimension rows that stand in for a record yet to come (see ``plans.repairs``).
+INFERRED = "inferred"
 PUBLISHED_TABLES = ["dim_customer", "dim_product", "dim_location", "dim_order_profile", "fact_orders"]
 STAR_TABLES = ["dim_customer", "dim_product", "dim_location", "dim_order_profile", "fact_orders", "fact_quarantine"]
 
@@ -190,7 +192,10 @@ def _target(spark: SparkSession, path: str, base: dict | None, name: str) -> Dat
 def write_dimension(spark: SparkSession, dim: DataFrame, path: str, key: str, base: dict | None = None) -> None:
     """Type 1 upsert of a dimension: one row per key (the built rows already are), then merge."""
     name = path.rstrip("/").rsplit("/", 1)[-1]
-    write_table(upsert(_target(spark, path, base, name), dim, [key]), path)
+    target = _target(spark, path, base, name)
+    if target is not None and INFERRED in target.columns:
+        dim = dim.withColumn(INFERRED, F.lit(False))
+    write_table(upsert(target, dim, [key]), path)
 
 
 def split_fact(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
