@@ -237,6 +237,7 @@ def load_entities(
     work: str | None = None,
     base: dict | None = None,
     record_changes: bool = False,
+    orders: DataFrame | None = None,
 ) -> DataFrame:
     """Build the star from entity DataFrames and upsert it under ``table_root``; returns row counts.
 
@@ -244,7 +245,8 @@ def load_entities(
     earlier versions instead of the current ones: reloading the most recent
     day onto the state before its first load gives the same tables as one
     load of its final snapshot. ``record_changes`` also keeps what changes in
-    the fact (see ``plans.changes``).
+    the fact (see ``plans.changes``). ``orders`` says that the entities have all
+    rows of these order_ids only: quarantined rows of other orders then stay.
     """
     root = table_root.rstrip("/")
     own_work = work is None
@@ -266,6 +268,9 @@ def load_entities(
         star["fact_orders"].write.mode("errorifexists").parquet(cand_path)
         candidates = spark.read.parquet(cand_path)
         good, quarantined = split_fact(candidates)
+        earlier = None if orders is None else read_table(spark, f"{root}/fact_quarantine")
+        if earlier is not None:
+            quarantined = quarantined.unionByName(earlier.join(orders, "order_id", "left_anti"))
         write_table(quarantined, f"{root}/fact_quarantine")
         # ``good`` holds no null or repeated row_id by construction, so the merge is safe.
         fact_path = f"{root}/fact_orders"
