@@ -96,8 +96,9 @@ def extract_changes(
         report.append((entity, before, added, removed, before + added - removed))
     if any(added or removed for _, _, added, removed, _ in report):
         ids = {key: [changes[e].select(key) for e in ENTITIES if KEYS[e] == key] for key in set(KEYS.values())}
-        touched = {key: reduce(DataFrame.unionByName, parts).distinct() for key, parts in ids.items()}
-        entities = {e: _rows_of(landed[e], changes[e], KEYS[e], touched[KEYS[e]]) for e in ENTITIES}
+        touched = {key: stored(reduce(DataFrame.unionByName, parts).distinct(), "touched-keys") for key, parts in ids.items()}
+        # The star's tables read each entity several times.
+        entities = {e: stored(_rows_of(landed[e], changes[e], KEYS[e], touched[KEYS[e]]), "touched-rows") for e in ENTITIES}
         load_entities(spark, entities, table_root, orders=touched["order_id"])
         run = spark.createDataFrame([(base_day, run_at.astimezone(dt.timezone.utc).isoformat())], _APPLIED)
         write_table(applied.unionByName(run).coalesce(1), applied_path)
