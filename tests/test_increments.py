@@ -8,12 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from fixture_day import DAY1, write_day
+from starload.cli import main
 from starload.functions.names import normalize_name
 from starload.operators.bags import COPIES, as_bag, bag_changes
 from starload.plans.extract import ExtractionError
 from starload.plans.increments import extract_changes
 from starload.plans.load import changed_rows, load_day, load_entities, read_star
 from starload.plans.retail import ENTITY_SCHEMAS
+from starload.sources.operational import TABLE_OF_ENTITY
 
 DAY = dt.date(2026, 1, 5)
 
@@ -40,7 +42,7 @@ def test_bags_count_copies_and_nulls(spark):
     assert got == {(1, None): -1, (2, "a"): 2, (None, None): 1}
 
 
-def test_runs_build_on_each_other_and_a_failed_one_leaves_nothing(spark, tmp_path):
+def test_runs_build_on_each_other_and_a_failed_one_leaves_nothing(spark, tmp_path, caplog):
     raw, star, full = (str(tmp_path / name) for name in ("raw", "star", "full"))
     write_day(raw, str(DAY), DAY1)
     load_day(spark, raw, star, DAY)
@@ -69,8 +71,12 @@ def test_runs_build_on_each_other_and_a_failed_one_leaves_nothing(spark, tmp_pat
     now["orders"] = now["orders"][:2]
     now["returned"] = []
     now["shipping"].append({**now["shipping"][1], "City": "Johor"})  # O2 ships twice: its line goes to quarantine
-    report = extract_changes(spark, source(spark, now), raw, star, DAY, run.replace(hour=3))
-    assert counts(report) == {"orders": (0, 1), "returned": (0, 2), "shipping": (1, 0)}
+    for entity, table in TABLE_OF_ENTITY.items():
+        source(spark, now)(entity).write.parquet(str(tmp_path / "export" / f"{table}.parquet"))
+    caplog.set_level("INFO", logger="starload")
+    assert main(["extract-changes", str(tmp_path / "export"), raw, star, str(DAY), "2026-01-06T03:00:00Z"]) == 0
+    expected = {"orders: 0 added, 1 removed", "returned: 0 added, 2 removed", "shipping: 1 added, 0 removed"}
+    assert {m for m in caplog.messages if not m.endswith(" 0 added, 0 removed")} == expected
     load_entities(spark, {e: source(spark, now)(e) for e in now}, full)
     a, b = read_star(spark, star), read_star(spark, full)
     assert {t: changed_rows(a[t], b[t]) for t in a} == dict.fromkeys(b, 0)

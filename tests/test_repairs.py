@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fixture_day import DAY1, write_day
+from starload.cli import main
 from starload.plans import repairs
 from starload.plans.changes import fact_changes
 from starload.plans.load import load_day
@@ -100,3 +101,10 @@ def test_members_without_a_record_get_a_row_until_it_arrives(spark, tmp_path):
         assert fact.join(members, key).count() == fact.where(F.col(key).isNotNull()).count()
     stand_in = read_table(spark, f"{star}/dim_product").where("inferred").first().asDict()
     assert {k for k, v in stand_in.items() if v is not None} == {"product_id", "inferred"}
+
+
+def test_load_from_the_command_line_with_repairs(spark, shipped_twice):
+    raw, star = shipped_twice
+    assert main(["load-day", raw, star, "2026-01-05", "--recover", "--stand-ins"]) == 0
+    assert sorted(r.row_id for r in read_table(spark, f"{star}/fact_orders").collect()) == [1, 2, 3]
+    assert [r.product_id for r in read_table(spark, f"{star}/dim_product").where("inferred").collect()] == ["P9"]
