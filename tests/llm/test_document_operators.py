@@ -149,6 +149,16 @@ def test_context_tree_is_a_distribution_and_learns(spark):
     assert np.allclose(10 ** empty.log10.astype(float), 1 / 256)
 
 
+def test_rare_contexts_count_in_full(spark):
+    docs = spark.createDataFrame([r[:2] for r in odd_rows()], "doc_id long, text string").where("doc_id IS NOT NULL")
+    counts = byte_model.count_corpus(docs.where("doc_id % 2 = 1")).persist()
+    whole = {r.doc_id: r.score for r in byte_model.score_texts(docs, counts).collect()}
+    for most in (0, 40):
+        got = {r.doc_id: r.score for r in byte_model.score_texts(docs, counts, max_contexts=most).collect()}
+        assert got.keys() == whole.keys()
+        assert np.allclose([got[i] for i in whole], list(whole.values()), rtol=1e-5)
+
+
 @pytest.mark.parametrize("frequent", [pieces.FREQUENT_WORDS, 3])
 def test_pieces_are_those_of_the_library_and_decode_exactly(spark, monkeypatch, frequent):
     import sentencepiece
