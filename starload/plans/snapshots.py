@@ -30,7 +30,8 @@ def landed_entity(
     """Records of an entity's valid landed files for one day: one run, or the latest when ``run`` is None."""
     files = describe_paths(landed).where((F.col("entity") == entity) & (F.col("snapshot_day") == F.lit(day)))
     files = files.where(F.col("snapshot_time") == run) if run else latest_snapshot(files)
-    recs = valid_records(files.select("path", "body"), ["path"])
+    # A few row groups can hold all bodies; dealt by path, they are parsed in parallel.
+    recs = valid_records(files.select("path", "body").repartition("path"), ["path"])
     return typed_columns(recs, schema or retail.ENTITY_SCHEMAS[entity])
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starload.functions.json import envelope_problem
 from starload.operators.envelopes import from_envelopes, to_envelopes
 from starload.plans.raw_files import late_files_df, raw_file_catalog_df
+from starload.plans.snapshots import landed_entity
 from starload.sources.landing import describe_paths, latest_snapshot, read_snapshot, write_snapshot
 
 
@@ -94,3 +95,22 @@ def test_file_names_with_glob_characters_are_read_exactly(spark, tmp_path):
     rows = read_bodies(spark, [str(odd)]).collect()
     assert len(rows) == 1 and rows[0]["body"] == '{"data": [{"a": 1}]}'
     assert rows[0]["location"].endswith("[copy] {2}.json")
+
+
+def test_one_run_is_parsed_once_and_in_parallel(spark, capsys):
+    folder = "raw_data/returned/year=2026/month=12/day=29"
+    rows = [(f"{folder}/returned_093000_{i}.json", f'{{"data": [{{"Order ID": "o{i}"}}, null]}}') for i in range(40)]
+    rows += [(f"{folder}/returned_061500_0.json", '{"data": [{"Order ID": "early"}]}')]
+    rows += [(f"{folder}/returned_093000_x.json", '{"data')]  # cut off, made up for the test
+    rows += [(f"{folder}/returned_093000_y.json", '{"data": []}')]
+    landed = spark.createDataFrame(rows, "path string, body string").coalesce(1)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = landed_entity(landed, "returned", dt.date(2026, 12, 29)).select("order_id", F.spark_partition_id().alias("task"))
+        got.explain()
+        found = got.collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert sorted(r["order_id"] or "" for r in found) == sorted([f"o{i}" for i in range(40)] + [""] * 40)
+    assert len({r["task"] for r in found}) > 1
+    assert capsys.readouterr().out.split("== Physical Plan ==")[1].count("parseJson") == 1
