@@ -50,6 +50,11 @@ def landed_day_entities(spark: SparkSession, source_dir: str, day: dt.date = LAS
     return {e: landed_entity(landed, e, day) for e in ENTITIES}
 
 
+def keyed_fact(entities: dict[str, DataFrame]) -> DataFrame:
+    """The fact rows with a row_id of their own; the fact is stored first, as finding them reads it twice."""
+    return split_fact(stored(retail.build_star(entities)["fact_orders"], "fact-candidates"))[0]
+
+
 def fact_upsert(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """Fact from the last landed day, then merged by row_id with the fact built from the source now.
 
@@ -57,10 +62,8 @@ def fact_upsert(spark: SparkSession, source_dir: str, location: str | None = Non
     the merge refuses a source that still has such keys, writing nothing.
     """
     location = location or f"{shared_work_dir(spark, 'fact')}/fact_orders"
-    day1 = landed_day_entities(spark, source_dir)
-    good1, _ = split_fact(retail.build_star(day1)["fact_orders"])
-    merge_into(spark, good1, location, ["row_id"])
-    good2, _ = split_fact(retail.build_star(source_entities(spark, source_dir))["fact_orders"])
+    merge_into(spark, keyed_fact(landed_day_entities(spark, source_dir)), location, ["row_id"])
+    good2 = stored(keyed_fact(source_entities(spark, source_dir)), "fact")
     check_unique_keys(good2, ["row_id"], "fact source")
     return merge_into(spark, good2, location, ["row_id"])
 

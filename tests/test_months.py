@@ -79,3 +79,18 @@ def test_fact_by_month_equals_the_plain_merge(spark, sf, tmp_path):
     assert by_month.exceptAll(merged).isEmpty() and merged.exceptAll(by_month).isEmpty()
     months = {r.order_month: r.rows_after for r in report.collect() if r.rows_after}
     assert months == dict(map(tuple, merged.groupBy(F.to_date(F.date_trunc("month", "order_date"))).count().collect()))
+
+
+@pytest.mark.parametrize("merge", [upserts.fact_upsert])
+def test_fact_is_built_once_per_merge(spark, sf, tmp_path, monkeypatch, merge):
+    class Seen(Exception):
+        pass
+
+    def split(candidates):
+        raise Seen(candidates.inputFiles())
+
+    monkeypatch.setattr(upserts, "split_fact", split)
+    with pytest.raises(Seen) as seen:
+        merge(spark, sf, str(tmp_path / "fact"))
+    # Both sides of the split read the stored fact, not the landed files that it is built from.
+    assert seen.value.args[0] and not [f for f in seen.value.args[0] if "landing_files" in f]
