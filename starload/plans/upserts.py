@@ -71,8 +71,8 @@ def fact_upsert(spark: SparkSession, source_dir: str, location: str | None = Non
 def fact_month_merge(spark: SparkSession, source_dir: str, location: str | None = None) -> DataFrame:
     """``fact_upsert`` on a fact stored by order month: what the second merge did to each month."""
     location = location or f"{shared_work_dir(spark, 'fact-months')}/fact_orders"
-    first, _ = split_fact(retail.build_star(landed_day_entities(spark, source_dir))["fact_orders"])
+    first = keyed_fact(landed_day_entities(spark, source_dir))
     merge_months(spark, location, stored(first, "fact"), ["row_id"], "order_date")
-    second, _ = split_fact(retail.build_star(source_entities(spark, source_dir))["fact_orders"])
+    second = keyed_fact(source_entities(spark, source_dir))
     report = merge_months(spark, location, stored(second, "fact"), ["row_id"], "order_date")
     return report.withColumnRenamed("month", "order_month")

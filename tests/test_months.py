@@ -81,7 +81,7 @@ def test_fact_by_month_equals_the_plain_merge(spark, sf, tmp_path):
     assert months == dict(map(tuple, merged.groupBy(F.to_date(F.date_trunc("month", "order_date"))).count().collect()))
 
 
-@pytest.mark.parametrize("merge", [upserts.fact_upsert])
+@pytest.mark.parametrize("merge", [upserts.fact_upsert, upserts.fact_month_merge])
 def test_fact_is_built_once_per_merge(spark, sf, tmp_path, monkeypatch, merge):
     class Seen(Exception):
         pass
