@@ -35,7 +35,7 @@ from starload.operators.registry import register_members
 from starload.plans import retail
 from starload.plans.changes import CHANGES, write_with_changes
 from starload.plans.star import fact_key_check_df
-from starload.session import checkpoint_root
+from starload.session import checkpoint_root, stored
 from starload.sources import fs
 from starload.sources.documents import file_records
 from starload.sources.landing import (
@@ -199,8 +199,11 @@ def write_dimension(spark: SparkSession, dim: DataFrame, path: str, key: str, ba
 
 
 def split_fact(candidates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(fact rows with a unique non-null row_id, quarantined rows with a null or repeated row_id)."""
-    bad = fact_key_check_df(candidates).select("row_id")
+    """(fact rows with a unique non-null row_id, quarantined rows with a null or repeated row_id).
+
+    The few keys to quarantine are stored first: Spark then knows their size and doesn't shuffle the fact to find their rows.
+    """
+    bad = stored(fact_key_check_df(candidates).select("row_id"), "quarantined-keys")
     good = candidates.join(bad, "row_id", "left_anti").where(F.col("row_id").isNotNull())
     quarantined = candidates.join(bad, candidates["row_id"].eqNullSafe(bad["row_id"]), "left_semi")
     return good, quarantined
@@ -217,6 +220,7 @@ def settle_keys(
     """
     own = {}
     for name, key, attrs in SURROGATE_KEYS:
+        star[name] = stored(star[name], "members")  # read for the check and for the merge
         members = star[name].select(*attrs, key)
         target = _target(spark, f"{root}/{name}", base, name)
         register = None if target is None else target.select(*attrs, key)
