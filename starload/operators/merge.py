@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starload.session import stored
+
 
 class MergeKeyError(ValueError):
     """Raised when a merge source has null or repeated keys."""
@@ -33,16 +35,16 @@ def upsert(target: DataFrame | None, source: DataFrame, keys: Sequence[str]) ->
     target's schema.
 
     Only key columns are shuffled to find the target keys missing from the
-    source (few, when each load is a full snapshot); the target's whole rows
-    are then filtered by a semi-join on those keys, which adaptive execution
-    broadcasts when the measured key set is small, so the stored table is not
+    source (few, when each load is a full snapshot). These keys are stored, so
+    that Spark knows their size before it plans the semi-join that filters the
+    target's whole rows: a small key set is broadcast, and the table is not
     shuffled row by row on every load.
     """
     keys = list(keys)
     if target is None:
         return source
     src = align_to(source, target.schema)
-    gone = target.select(*keys).join(src.select(*keys), keys, "left_anti").distinct()
+    gone = stored(target.select(*keys).join(src.select(*keys), keys, "left_anti").distinct(), "kept-keys")
     # A join on column names puts the keys first; restore the target's order.
     kept = target.join(gone, keys, "left_semi").select(*target.columns)
     return kept.unionByName(src)

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starload.operators.merge import upsert
 from starload.plans import retail
 from starload.plans.load import split_fact
 
@@ -33,3 +34,9 @@ def test_each_order_table_is_shuffled_once(spark, plan):
     schemas = [retail.ENTITY_SCHEMAS[e] for e in ("order_details", "shipping", "orders")]
     tables = [row.select(F.from_json("row", schema).alias("row")).select("row.*") for schema in schemas]
     assert plan(retail.join_order_lines(*tables)).count("Exchange hashpartitioning") == 3
+
+
+def test_an_upsert_does_not_shuffle_the_stored_rows(fact, plan):
+    merged = upsert(fact.where("row_id < 40000"), fact.where("row_id >= 10"), ["row_id"])
+    assert "Exchange hashpartitioning" not in plan(merged)
+    assert merged.count() == merged.distinct().count() == 50_000
