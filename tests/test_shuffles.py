@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starload.operators.changes import changed_pairs
 from starload.operators.merge import upsert
 from starload.plans import retail
 from starload.plans.load import split_fact
@@ -40,3 +41,12 @@ def test_an_upsert_does_not_shuffle_the_stored_rows(fact, plan):
     merged = upsert(fact.where("row_id < 40000"), fact.where("row_id >= 10"), ["row_id"])
     assert "Exchange hashpartitioning" not in plan(merged)
     assert merged.count() == merged.distinct().count() == 50_000
+
+
+def test_only_rows_that_differ_are_compared_whole(spark, fact, plan):
+    old = fact.select("*", F.lit(None).cast("string").alias("a"), F.lit("x").alias("b"))
+    swapped = F.col("row_id") == 7  # the same values with the null in another column
+    new = old.withColumns({"a": F.when(swapped, F.lit("x")), "b": F.when(~swapped, F.lit("x"))})
+    pairs = changed_pairs(old, new, ["row_id"])
+    assert plan(pairs).count("LeftSemi") == plan(pairs).count("BroadcastHashJoin") == 2
+    assert [(r.old.row_id, r.old.b, r.new.a) for r in pairs.collect()] == [(7, "x", "x")]
