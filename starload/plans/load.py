@@ -379,10 +379,20 @@ def current_versions(spark: SparkSession, table_root: str) -> dict[str, int | No
     return {t: current_version(spark, f"{table_root.rstrip('/')}/{t}") for t in STAR_TABLES}
 
 
+def row_differences(a: DataFrame, b: DataFrame) -> DataFrame:
+    """For each distinct row of either table, how many more of it ``a`` has than ``b``.
+
+    128 bits of hashes stand for a row, so that the rows themselves are not shuffled.
+    """
+    both = a.withColumn("__n", F.lit(1)).union(b.select(*a.columns).withColumn("__n", F.lit(-1)))
+    # The hashes pass over nulls, so they also take in where they are.
+    values = [v for c in a.columns for v in (F.col(f"`{c}`"), F.col(f"`{c}`").isNull())]
+    return both.groupBy(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *values).alias("b")).agg(F.sum("__n").alias("more"))
+
+
 def changed_rows(a: DataFrame, b: DataFrame) -> int:
     """Rows present in one table but not the other, compared on all columns (as multisets)."""
-    b = b.select(*a.columns)
-    return a.exceptAll(b).count() + b.exceptAll(a).count()
+    return row_differences(a, b).agg(F.sum(F.abs("more"))).first()[0] or 0
 
 
 def load_replay(spark: SparkSession, raw_root: str, table_root: str, day: str | dt.date) -> DataFrame:

@@ -1,12 +1,14 @@
 """Merges move keys between workers, not whole tables, when few rows need more than that."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from starload.operators.changes import changed_pairs
 from starload.operators.merge import upsert
 from starload.plans import retail
-from starload.plans.load import split_fact
+from starload.plans.load import changed_rows, row_differences, split_fact
 
 
 @pytest.fixture()
@@ -50,3 +52,12 @@ def test_only_rows_that_differ_are_compared_whole(spark, fact, plan):
     pairs = changed_pairs(old, new, ["row_id"])
     assert plan(pairs).count("LeftSemi") == plan(pairs).count("BroadcastHashJoin") == 2
     assert [(r.old.row_id, r.old.b, r.new.a) for r in pairs.collect()] == [(7, "x", "x")]
+
+
+def test_tables_are_compared_without_shuffling_their_rows(spark, fact, plan):
+    shuffled = re.findall(r"Exchange hashpartitioning\((.*?)\)", plan(row_differences(fact, fact)))
+    assert len(shuffled) == 1 and "note" not in shuffled[0]
+    a = spark.createDataFrame([(1, None), (1, None), (2, 1), (3, None)], "x long, y long")
+    b = spark.createDataFrame([(None, 1), (1, 2), (3, None)], "y long, x long")
+    assert changed_rows(a, a) == changed_rows(a.limit(0), a.limit(0)) == 0
+    assert changed_rows(a, b) == changed_rows(b, a) == 3
