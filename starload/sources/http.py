@@ -1,7 +1,7 @@
 """Entity documents over HTTP, fetched on the executors.
 
-``HttpJsonDataSource`` is a Python data source with one input partition per
-URL, so documents are fetched in parallel by the workers, each request with
+``HttpJsonDataSource`` is a Python data source whose input partitions are short
+lists of URLs, so documents are fetched in parallel by the workers, each request with
 a timeout. An error status, a timeout or a network error fails the task and
 the job, naming the URL. ``read_http_json`` then checks every document is a
 ``{"data": [...]}`` envelope (failing with the URLs that are not) and turns
@@ -26,32 +26,42 @@ from starload.session import stored
 from starload.sources.landing import SnapshotError, infer_schema, parse_envelopes, typed_columns
 
 
+# So many requests are made by one task at most; a task for each would cost more than a small document.
+URLS_PER_TASK = 16
+
+
 class UrlPartition(InputPartition):
-    def __init__(self, url: str):
-        super().__init__(url)
-        self.url = url
+    def __init__(self, urls: list[str]):
+        super().__init__(urls)
+        self.urls = urls
 
 
 class HttpJsonReader(DataSourceReader):
     def __init__(self, options: dict):
         self.urls = json.loads(options["urls"])
         self.timeout = float(options.get("timeout", "60"))
+        self.per_task = int(options.get("urlspertask", "1"))
 
     def partitions(self):
-        return [UrlPartition(u) for u in self.urls]
+        return [UrlPartition(self.urls[k : k + self.per_task]) for k in range(0, len(self.urls), self.per_task)]
 
     def read(self, partition):
+        import pyarrow as pa
+
+        for url in partition.urls:  # a batch each, as documents may be large
+            yield pa.RecordBatch.from_pydict({"url": [url], "body": [self.fetch(url)]})
+
+    def fetch(self, url: str) -> str:
         import urllib.request
 
         try:
-            with urllib.request.urlopen(partition.url, timeout=self.timeout) as resp:
+            with urllib.request.urlopen(url, timeout=self.timeout) as resp:
                 status = getattr(resp, "status", None)
                 if status is not None and status >= 400:
-                    raise RuntimeError(f"{partition.url}: HTTP status {status}")
-                body = resp.read().decode("utf-8")
+                    raise RuntimeError(f"{url}: HTTP status {status}")
+                return resp.read().decode("utf-8")
         except Exception as err:
-            raise RuntimeError(f"request failed for {partition.url}: {err}") from err
-        yield (partition.url, body)
+            raise RuntimeError(f"request failed for {url}: {err}") from err
 
 
 class HttpJsonDataSource(DataSource):
@@ -73,9 +83,10 @@ def fetch_documents(spark: SparkSession, urls: list[str], timeout: float = 60.0)
     # Ship this module's classes by value, so workers need not have the package installed.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(HttpJsonDataSource)
-    return (
-        spark.read.format("http_json").option("urls", json.dumps(list(urls))).option("timeout", str(timeout)).load()
-    )
+    # Few URLs are spread over all cores.
+    per_task = max(1, min(URLS_PER_TASK, len(urls) // (4 * spark.sparkContext.defaultParallelism)))
+    reader = spark.read.format("http_json").option("urls", json.dumps(list(urls))).option("timeout", str(timeout))
+    return reader.option("urlsPerTask", str(per_task)).load()
 
 
 def read_http_json(

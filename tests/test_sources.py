@@ -2,7 +2,7 @@ import json
 
 import pytest
 
-from starload.sources.http import read_http_json
+from starload.sources.http import fetch_documents, read_http_json
 from starload.sources.jdbc import read_jdbc
 
 
@@ -29,6 +29,16 @@ def test_http_json_source_reads_all_records_and_fails_on_bad_documents(spark, tm
         read_http_json(spark, ["file://" + str(tmp_path / "missing.json")]).collect()
 
 
+def test_a_task_fetches_several_documents(spark, tmp_path):
+    for i in range(100):
+        (tmp_path / f"{i}.json").write_text(f"body {i}")
+    urls = [f"file://{tmp_path}/{i}.json" for i in range(100)]
+    docs = fetch_documents(spark, urls)
+    assert docs.rdd.getNumPartitions() < 50
+    assert sorted(map(tuple, docs.collect())) == sorted((u, f"body {i}") for i, u in enumerate(urls))
+    assert fetch_documents(spark, urls[:3]).rdd.getNumPartitions() == 3
+
+
 def test_jdbc_reads_in_ranges_with_normalised_names(spark):
     url = "jdbc:derby:memory:starload_test;create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
