@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from starload.llm.frames import free_name, small_side, table
 from starload.llm.tokens import SPACED, Texts, blocks, find_words, mix, windows
 from starload.operators.components import connected_components
-from starload.session import stored
+from starload.session import briefly_stored, stored
 
 SHINGLE_WORDS = 5
 # Two sets link when 100 * shared >= PERCENT * union.
@@ -156,8 +156,6 @@ def fronts(texts: DataFrame, nodes: DataFrame, levels: np.ndarray | None, most:
 
 def linked(texts: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the ``pairs`` (``src``, ``dst``) whose whole sets are similar enough."""
-    pairs = stored(pairs, "pairs")
-    wanted = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,12 +164,15 @@ def linked(texts: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
                 lists = pa.ListArray.from_arrays(first.astype(np.int32), pa.array(shingles))
                 yield pa.record_batch([part.column("node"), lists], ["node", "shingles"])
 
-    chosen = _of_nodes(texts, stored(nodes.select("row", "node").join(wanted, "node"), "nodes"))
-    found = stored(chosen.mapInArrow(sets, "node long, shingles array<long>"), "sets")
-    a = found.select(F.col("node").alias("src"), F.col("shingles").alias("a"))
-    b = found.select(F.col("node").alias("dst"), F.col("shingles").alias("b"))
-    both = pairs.join(a, "src").join(b, "dst").select("src", "dst", F.size("a").alias("n"), F.size("b").alias("m"), F.size(F.array_intersect("a", "b")).alias("shared"))
-    return stored(both.where(f"100 * shared >= {PERCENT} * (n + m - shared)").select("src", "dst").distinct(), "links")
+    with briefly_stored(pairs, "pairs") as pairs:
+        wanted = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+        chosen = _of_nodes(texts, stored(nodes.select("row", "node").join(wanted, "node"), "nodes"))
+        # The sets take more room than the texts.
+        with briefly_stored(chosen.mapInArrow(sets, "node long, shingles array<long>"), "sets") as found:
+            a = found.select(F.col("node").alias("src"), F.col("shingles").alias("a"))
+            b = found.select(F.col("node").alias("dst"), F.col("shingles").alias("b"))
+            both = pairs.join(a, "src").join(b, "dst").select("src", "dst", F.size("a").alias("n"), F.size("b").alias("m"), F.size(F.array_intersect("a", "b")).alias("shared"))
+            return stored(both.where(f"100 * shared >= {PERCENT} * (n + m - shared)").select("src", "dst").distinct(), "links")
 
 
 def _between_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

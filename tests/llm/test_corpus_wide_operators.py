@@ -9,6 +9,8 @@ import pytest
 
 from corpus import SCHEMA, WORD, odd_docs, odd_rows, sentences, words
 from starload.llm import line_runs, near_duplicates, suffix_dedup
+from starload.session import checkpoint_root
+from starload.sources import fs
 
 
 def shingles(text):
@@ -58,6 +60,15 @@ def test_near_duplicate_groups_lose_no_link(spark):
     assert got == groups(texts)
 
 
+def test_near_duplicates_keep_no_copy_of_the_compared_sets(spark):
+    words = [f"w{i}" for i in range(60)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:-1]))], "doc_id long, text string")
+    before = set(fs.list_dir_names(spark, checkpoint_root(spark)))
+    assert [r.component for r in near_duplicates.near_duplicate_groups(docs).collect()] == [1, 1]
+    left = set(fs.list_dir_names(spark, checkpoint_root(spark))) - before
+    assert left and not [name for name in left if name.startswith(("starload-sets", "starload-pairs"))]
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = odd_docs(spark)
     found = near_duplicates.near_duplicate_groups(docs).collect()
